@@ -37,12 +37,14 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
 def group_positions(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position") -> DataFrame:
     """1-based position within each group, for groups of any size (a hot group is split)."""
     ranked = global_positions(df, [F.col(c) for c in group_cols] + order, "_g")
-    starts = ranked.groupBy(*group_cols).agg(F.min("_g").alias("_start"))
+    starts = ranked.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(group_cols)]).agg(
+        F.min("_g").alias("_start")
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(group_cols)]
     return (
-        ranked.join(starts, [ranked[c].eqNullSafe(starts[c]) for c in group_cols])
-        .select(*[ranked[c] for c in ranked.columns], "_start")
+        ranked.join(starts, cond)
         .withColumn(name, F.col("_g") - F.col("_start") + 1)
-        .drop("_g", "_start")
+        .drop("_g", "_start", *[f"_k{i}" for i in range(len(group_cols))])
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.functions import text as tx
 from reviewlab.operators import annotations as ann
+from reviewlab.operators import corpus
 from reviewlab.operators import intake
 from reviewlab.operators import normalise as nz
 from reviewlab.operators import spelling
@@ -258,3 +259,93 @@ def structured_features(spark: SparkSession, tables_dir: str, light: bool = Fals
     return nz.feature_columns(base, job.lex, light=light).select(
         "review_id", "processed_text", "has_number", "has_rating_number", "text_length", "n_tokens", "sentiment"
     )
+
+
+# ---------------------------------------------------------------- corpus statistics
+
+
+def _labelled_text(job: ReviewJob) -> DataFrame:
+    return job.labelled_final.withColumnRenamed("final_text", "text")
+
+
+def top_words_by_class(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The most frequent normalised tokens within each label class."""
+    return corpus.top_words_by_class(_labelled_text(ReviewJob(spark, tables_dir)), n)
+
+
+def word_share_by_class(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Top tokens per class as a share of the class's tokens, before and after fusion."""
+    job = ReviewJob(spark, tables_dir)
+    before = _labelled_text(job)
+    after = before.withColumn("text", nz.fuse_phrases(F.coalesce(F.col("text"), F.lit("")), job.lex.rules))
+    return corpus.word_share(before, "before", n).unionByName(corpus.word_share(after, "after", n))
+
+
+def side_by_side_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class's top-20 token ranking aligned by rank."""
+    return corpus.side_by_side(corpus.top_words_by_class(_labelled_text(ReviewJob(spark, tables_dir)), 20))
+
+
+def top_bigrams(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The most frequent bigrams within reviews, per class and overall."""
+    return corpus.top_bigrams(_labelled_text(ReviewJob(spark, tables_dir)), n)
+
+
+def pmi_bigrams(spark: SparkSession, tables_dir: str, n: int = 20, min_freq: int = 2, cross_documents: bool = False) -> DataFrame:
+    """Bigrams ranked by pointwise mutual information, per class and overall."""
+    return corpus.pmi_bigrams(_labelled_text(ReviewJob(spark, tables_dir)), n, min_freq, cross_documents)
+
+
+def phrase_contexts(spark: SparkSession, tables_dir: str, seed: str = "come back") -> DataFrame:
+    """Every trigram containing the seed phrase, by frequency."""
+    return corpus.phrase_contexts(_labelled_text(ReviewJob(spark, tables_dir)), seed)
+
+
+def phrase_search(spark: SparkSession, tables_dir: str, keyword: str = "never", seed: str = "come back") -> DataFrame:
+    """Mined trigrams containing a keyword, in code-point order."""
+    return corpus.phrase_search(corpus.phrase_contexts(_labelled_text(ReviewJob(spark, tables_dir)), seed), keyword)
+
+
+def phrase_candidates(job: ReviewJob, n: int = 50) -> DataFrame:
+    text = _labelled_text(job)
+    frequent = corpus.top_bigrams(text, n).where(F.col("target").isNull())
+    best_pmi = corpus.pmi_bigrams(text, n, 2).where(F.col("target").isNull())
+    return corpus.mine_phrase_candidates(frequent, best_pmi)
+
+
+def mine_phrase_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent and 50 highest-PMI bigrams, outer-joined into one candidate list."""
+    return phrase_candidates(ReviewJob(spark, tables_dir))
+
+
+def enriched_table(job: ReviewJob) -> DataFrame:
+    return enriched_frame(job, job.normalised_labels)
+
+
+def class_feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, token and sentiment statistics per label class."""
+    job = ReviewJob(spark, tables_dir)
+    return corpus.class_feature_summary(enriched_table(job).where(F.col("target").isin(0, 1)))
+
+
+def box_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot quartiles, whiskers and outlier counts per label class and feature."""
+    job = ReviewJob(spark, tables_dir)
+    return corpus.box_statistics(enriched_table(job).where(F.col("target").isin(0, 1)))
+
+
+def approx_feature_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate feature quartiles per label class, for very large corpora."""
+    job = ReviewJob(spark, tables_dir)
+    return corpus.approx_feature_quartiles(enriched_table(job).where(F.col("target").isin(0, 1)))
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct normalised tokens per label class and overall."""
+    return corpus.approx_vocabulary_size(_labelled_text(ReviewJob(spark, tables_dir)))
+
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types and non-null counts of the enriched stage table."""
+    job = ReviewJob(spark, tables_dir)
+    return corpus.table_profile(write_enriched(job))
