@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlab.functions.lexicon import bounded_rows, literal_map
 from reviewlab.functions.text import space_tokens
@@ -57,7 +58,7 @@ def osa_within(a: str, b: str, bound: int = MAX_DISTANCE) -> int:
     return min(prev[lb], bound + 1)
 
 
-@F.pandas_udf("int")
+@F.pandas_udf(T.IntegerType())
 def osa_distance(a: pd.Series, b: pd.Series) -> pd.Series:
     """Arrow-batched OSA distance capped at ``MAX_DISTANCE + 1``."""
     return pd.Series([osa_within(x, y) for x, y in zip(a, b)], dtype="int32")

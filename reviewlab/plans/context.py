@@ -22,11 +22,22 @@ from reviewlab.sources.tables import Tables
 
 
 class ReviewJob:
-    def __init__(self, spark: SparkSession, tables_dir: str, store: StageStore | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, store: StageStore | None = None,
+                 extra_log: DataFrame | None = None, protected: list | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.t = Tables(spark, tables_dir)
         self.store = store or StageStore(spark, tables_dir)
+        self.extra_log = extra_log
+        self.protected = protected
+
+    @property
+    def log(self) -> DataFrame:
+        """The annotation log, plus calls made by a labelling run of this job (if any)."""
+        base = self.t.annotation_log
+        if self.extra_log is None:
+            return base
+        return base.unionByName(self.extra_log.select(*base.columns))
 
     # ------------------------------------------------------------ reviews and labels
     @cached_property
@@ -46,7 +57,7 @@ class ReviewJob:
         return self.current.select("review_id", "text")
 
     def matrix(self, annotators=ann.ALL_ANNOTATORS) -> DataFrame:
-        return ann.annotation_matrix(self.current_train, self.t.annotation_log, annotators)
+        return ann.annotation_matrix(self.current_train, self.log, annotators)
 
     def agreement(self, annotators=ann.DEFAULT_ANNOTATORS, primary: str = "alpha") -> DataFrame:
         return ann.agreement_and_consensus(self.matrix(annotators), annotators, primary)
@@ -71,7 +82,8 @@ class ReviewJob:
 
     def normalised_current(self, protected=None) -> DataFrame:
         """Every current review through clean -> spelling -> lemmas -> stop words."""
-        return normalise_frame(self.current, self.lex, suggestions=self.suggestions, protected=protected)
+        chosen = self.protected if protected is None else protected
+        return normalise_frame(self.current, self.lex, suggestions=self.suggestions, protected=chosen)
 
     @cached_property
     def normalised_current_cached(self) -> DataFrame:
@@ -80,7 +92,7 @@ class ReviewJob:
     @cached_property
     def normalised_labels(self) -> DataFrame:
         """The normalised stage table: labelled reviews with flags, final and light text."""
-        base = normalise_frame(self.labels, self.lex, suggestions=self.suggestions)
+        base = normalise_frame(self.labels, self.lex, suggestions=self.suggestions, protected=self.protected)
         raw = F.col("text")
         return cut_lineage(
             base.select(

@@ -64,20 +64,20 @@ def annotation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotation cells still to do, with attempts so far and the last error."""
     job = ReviewJob(spark, tables_dir)
-    return ann.pending_annotations(job.current_train, job.t.annotation_log)
+    return ann.pending_annotations(job.current_train, job.log)
 
 
 def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rating prompt of every pending annotation cell."""
     job = ReviewJob(spark, tables_dir)
-    pending = ann.pending_annotations(job.current_train, job.t.annotation_log)
+    pending = ann.pending_annotations(job.current_train, job.log)
     return ann.render_prompts(pending, job.current_train)
 
 
 def labelling_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rated and pending train reviews per annotator after each labelling round."""
     job = ReviewJob(spark, tables_dir)
-    return ann.labelling_progress(job.current_train, job.t.annotation_log)
+    return ann.labelling_progress(job.current_train, job.log)
 
 
 def agreement_and_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
