@@ -7,6 +7,7 @@ fold loops and the scoring read that one copy.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,17 @@ from reviewlab.operators import normalise as nz
 from reviewlab.operators.models import MODEL_KINDS, ReviewClassifier
 from reviewlab.plans.context import ReviewJob
 from reviewlab.sources.store import cut_lineage, write_csv
+from reviewlab.streaming import upserts
 
 
-def model_inputs(job: ReviewJob) -> DataFrame:
-    """One row per current review: dataset, target, processed text, numeric features
+def inputs_for(job: ReviewJob, reviews: DataFrame, suggestions: DataFrame | None = None) -> DataFrame:
+    """Model inputs of any (review_id, text, dataset) frame: processed text, numeric features
     (full and light mode), the light text and its averaged token vector (zeros when none)."""
-    cached = getattr(job, "_model_inputs", None)
-    if cached is not None:
-        return cached
-    norm = job.normalised_current_cached.select("review_id", "dataset", "text", "final_text")
+    norm = nz.normalise_frame(
+        reviews.select("review_id", "dataset", "text"), job.lex, suggestions=suggestions, protected=job.protected
+    ).select("review_id", "dataset", "text", "final_text")
     full = nz.feature_columns(norm, job.lex)
-    light = nz.feature_columns(job.texts, job.lex, light=True).select(
+    light = nz.feature_columns(reviews.select("review_id", "text"), job.lex, light=True).select(
         "review_id",
         F.col("processed_text").alias("bert_text"),
         *[F.col(c).alias(f"light_{c}") for c in fx.NUMERIC],
@@ -39,8 +40,16 @@ def model_inputs(job: ReviewJob) -> DataFrame:
     vec = tv.with_mean_vectors(light, "bert_text").withColumn(
         "vector", F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), tv.dim))
     )
+    return full.join(vec, "review_id")
+
+
+def model_inputs(job: ReviewJob) -> DataFrame:
+    """Model inputs of every current review with its final target (null when unlabelled)."""
+    cached = getattr(job, "_model_inputs", None)
+    if cached is not None:
+        return cached
     labels = job.labels.select("review_id", "target")
-    out = full.join(vec, "review_id").join(labels, "review_id", "left")
+    out = inputs_for(job, job.current, job.suggestions).join(labels, "review_id", "left")
     job._model_inputs = cut_lineage(out)
     return job._model_inputs
 
@@ -364,3 +373,47 @@ def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     rep = ev.classification_report(held)
     reports.append(rep.select(F.lit("bert_clf_loaded").alias("model"), F.lit("holdout").alias("protocol"), "*"))
     return reduce(DataFrame.unionByName, reports)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_source(tables_dir: str, name: str) -> str:
+    """A glob naming the table's Parquet file(s); stream sources read folders or globs."""
+    return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
+def _stream_dirs(job: ReviewJob, name: str) -> tuple[str, str]:
+    run = job.store.fresh_path(name)
+    return os.path.join(run, "table"), os.path.join(run, "checkpoint")
+
+
+def review_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review feed read as a stream and upserted into a current review table."""
+    job = ReviewJob(spark, tables_dir)
+    table, checkpoint = _stream_dirs(job, "review_stream")
+    return upserts.review_stream_upsert(spark, _stream_source(tables_dir, "reviews"), table, checkpoint)
+
+
+def annotation_stream_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The annotation log read as a stream into the current rating store."""
+    job = ReviewJob(spark, tables_dir)
+    table, checkpoint = _stream_dirs(job, "annotation_stream")
+    return upserts.annotation_stream_current(spark, _stream_source(tables_dir, "annotation_log"), table, checkpoint)
+
+
+def stream_score_reviews(spark: SparkSession, tables_dir: str, model: str = "tfidf_lr") -> DataFrame:
+    """Newly arriving scoring reviews predicted with a saved model, edits re-scored."""
+    from reviewlab.sources.store import path_exists
+
+    job = ReviewJob(spark, tables_dir)
+    path = model_path(job, model)
+    if not path_exists(spark, os.path.join(path, "meta")):
+        train_all(job)
+    loaded = ReviewClassifier.load(path)
+
+    def score_batch(batch: DataFrame) -> DataFrame:
+        return loaded.transform(inputs_for(job, batch)).select("review_id", "prediction")
+
+    table, checkpoint = _stream_dirs(job, "score_stream")
+    return upserts.stream_score_reviews(spark, _stream_source(tables_dir, "reviews"), score_batch, table, checkpoint)
