@@ -297,7 +297,7 @@ def approx_vocabulary_size(df: DataFrame, text_col: str = "text", rsd: float = 0
 
 
 def type_name(dt: T.DataType) -> str:
-    """A column type in the short form used by stage-table contracts ('long', 'array<string>')."""
+    """A column type in short form, as stage-table schemas are documented ('long', 'array<string>')."""
     if isinstance(dt, T.ArrayType):
         return f"array<{type_name(dt.elementType)}>"
     if isinstance(dt, T.MapType):
