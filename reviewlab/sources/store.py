@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +18,18 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    Only a session whose driver and executors are one local process may leave it unset; it
+    then gets a new temporary folder. On a cluster that folder would not be shared.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for stage tables")
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlab-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -37,7 +44,9 @@ class StageStore:
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
         self.spark = spark
         base = root or shared_root(spark)
-        norm = os.path.abspath(tables_dir).rstrip("/")
+        norm = tables_dir.rstrip("/")
+        if "://" not in norm:
+            norm = os.path.abspath(norm)
         tag = hashlib.sha1(norm.encode()).hexdigest()[:10]
         self.root = os.path.join(base, "reviewlab", f"{os.path.basename(norm)}-{tag}")
 
