@@ -9,7 +9,6 @@ there, and each changed slot value must be changed the same way throughout.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.llm.mapping import map_texts, share, unused_name
-from reviewlab.llm.words import mix
+from reviewlab.llm.words import hash_spans, mix, text_bytes, word_spans
 
 WINDOW = 8
 SHORTEST = 5
@@ -29,46 +28,53 @@ UNITS = """% percent mm cm m km in inch inches ft foot feet yd yards mile miles
 pound pounds gram grams ton tons l ml litre litres liter liters gallon gallons s sec second seconds min minute
 minutes h hour hours day days week weeks month months year years usd eur gbp dollar dollars euro euros cent
 cents mph kmh degree degrees celsius fahrenheit""".split()
-_NUMBER = re.compile(r"[$€£+-]?\d[\d.,:/]*")
-_NUMBER_UNIT = re.compile(r"[$€£+-]?\d[\d.,:/]*([^\W\d_]+|%)")
-_EDGES = re.compile(r"^\W+|\W+$")
 _MASK = np.uint64(2**64 - 8)
+CAPITAL, SENTENCE_END, DIGIT = np.uint64(1), np.uint64(2), np.uint64(4)
 NUMBER, UNIT, NAME = np.uint64(8), np.uint64(16), np.uint64(24)
+_PUNCTUATION = np.array([chr(b).isascii() and not chr(b).isalnum() and chr(b) != "%" for b in range(256)])
+_STOPS = np.isin(np.arange(256), list(b".!?:"))
 
 
-class WordCodes(dict):
-    """A 64-bit code per raw word: a hash, with flags in the lowest three bits.
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A code per word of all texts in order, and the number of words of each text.
 
-    Flag 1: starts with a capital; 2: ends a sentence; 4: is a number (or a number and unit).
+    The code is a hash of the word in lower case without ASCII punctuation at its ends. Its
+    lowest three bits say whether it starts with a capital, ends a sentence or starts with a digit.
     """
-
-    def __missing__(self, word: str) -> int:
-        bare = _EDGES.sub("", word)
-        code = hash_text(bare.lower()) & ~7
-        code |= (bare[:1].isupper()) | 2 * (word.rstrip("\"')]”»")[-1:] in ".!?:") | 4 * bool(_NUMBER.fullmatch(bare) or _NUMBER_UNIT.fullmatch(bare))
-        if len(word) <= 64 and len(self) < 1_000_000:
-            self[word] = code
-        return code
-
-
-def hash_text(text: str) -> int:
-    """A 64-bit hash that is the same in every process."""
-    n = int.from_bytes(text.encode("utf-8", "surrogatepass"), "little") % (2**89 - 1)
-    return int(mix(np.array([(n ^ (n >> 45)) & (2**64 - 1)], np.uint64))[0])
-
-
-_UNIT_CODES = np.array(sorted(hash_text(u) & ~7 for u in UNITS), np.uint64)
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets)
+    counts = np.diff(np.searchsorted(starts, offsets))
+    stop = np.zeros(starts.size, bool)
+    live = np.arange(starts.size)
+    while live.size:
+        live = live[_PUNCTUATION[data[ends[live] - 1]]]
+        stop[live] |= _STOPS[data[ends[live] - 1]]
+        ends[live] -= 1
+        live = live[ends[live] > starts[live]]
+    live = np.flatnonzero(ends > starts)
+    while live.size:
+        live = live[_PUNCTUATION[data[starts[live]]]]
+        starts[live] += 1
+    codes = hash_spans(data, starts, ends) & _MASK
+    some = np.flatnonzero(ends > starts)
+    head, second = data[starts[some]], data[np.minimum(starts[some] + 1, data.size - 1)]
+    capital = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+    codes[some] |= capital * CAPITAL | ((head >= 48) & (head <= 57)) * DIGIT
+    return codes | stop * SENTENCE_END, counts
 
 
 def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Canonical words and the words themselves, as hashes: slots have the placeholder's value in the first."""
+    """Canonical words and the words themselves, as hashes: slots have the placeholder's value in the first.
+
+    A name is a word with a capital whose predecessor doesn't end a sentence.
+    """
     plain = codes & _MASK
-    number = (codes & np.uint64(4)) > 0
+    number = (codes & DIGIT) > 0
     after_number = np.concatenate([[False], number[:-1]])
-    inside = np.concatenate([[False], (codes[:-1] & np.uint64(2)) == 0])
-    name = ((codes & np.uint64(1)) > 0) & inside
-    canonical = np.where(name, NAME, plain)
-    canonical = np.where(after_number & np.isin(plain, _UNIT_CODES), UNIT, canonical)
+    inside = np.concatenate([[False], (codes[:-1] & SENTENCE_END) == 0])
+    canonical = np.where(((codes & CAPITAL) > 0) & inside, NAME, plain)
+    unit_codes = word_codes(pa.array(UNITS))[0] & _MASK
+    canonical = np.where(after_number & np.isin(plain, unit_codes), UNIT, canonical)
     return np.where(number, NUMBER, canonical), plain
 
 
@@ -83,12 +89,13 @@ class BenchmarkIndex:
     """Template windows of a block of benchmark items, sorted by hash."""
 
     def __init__(self, items: list[tuple[int, str]], least: float):
-        words, self.least = WordCodes(), least
+        self.least = least
         self.items = []
         parts = defaultdict(list)
-        for key, text in items:
-            canonical, plain = template(np.array([words[w] for w in (text or "").split()], np.uint64))
-            if plain.size >= SHORTEST:
+        codes, counts = word_codes(pa.array([text for _, text in items], pa.string()))
+        for (key, _), own in zip(items, np.split(codes, np.cumsum(counts)[:-1]) if items else []):
+            if own.size >= SHORTEST:
+                canonical, plain = template(own)
                 size = min(WINDOW, plain.size)
                 h = windows(canonical, size)
                 parts[size].append((h, np.full(h.size, len(self.items)), np.arange(h.size)))
@@ -99,8 +106,20 @@ class BenchmarkIndex:
             order = np.argsort(h, kind="stable")
             self.by_size[size] = h[order], item[order], at[order]
 
+    def find(self, texts: pa.Array) -> list[list[tuple[int, float, int]]]:
+        """Items found in each text: ``(item id, share of the item, changed slots)``."""
+        codes, counts = word_codes(texts)
+        ends = np.cumsum(counts)
+        out: list[list[tuple[int, float, int]]] = [[] for _ in counts]
+        if codes.size:
+            canonical, _ = template(codes)
+            hits = [np.flatnonzero(np.isin(windows(canonical, size), hashes)) for size, (hashes, _, _) in self.by_size.items()]
+            for k in np.unique(np.searchsorted(ends, np.concatenate([*hits, np.zeros(0, int)]), side="right")).astype(int):
+                out[k] = self.matches(codes[ends[k] - counts[k] : ends[k]])
+        return out
+
     def matches(self, codes: np.ndarray) -> list[tuple[int, float, int]]:
-        """Items found in a document: ``(item id, share of the item, changed slots)``."""
+        """Items found in one text's words."""
         canonical, plain = template(codes)
         found: dict[int, tuple[float, int]] = {}
         for size, (hashes, item, at) in self.by_size.items():
@@ -150,11 +169,10 @@ def _scan(docs: DataFrame, text_col: str, name: str, items: list[tuple[int, str]
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("changed_slots", pa.int64())]))
 
     def start():
-        words, index = WordCodes(), shared()
+        index = shared()
 
         def find(texts: pa.Array) -> list[pa.Array]:
-            codes = (np.fromiter(map(words.__getitem__, (t or "").split()), np.uint64) for t in texts.to_pylist())
-            return [pa.array([[dict(zip(("item_id", "share", "changed_slots"), m)) for m in index.matches(c)] for c in codes], kind)]
+            return [pa.array([[dict(zip(("item_id", "share", "changed_slots"), m)) for m in found] for found in index.find(texts)], kind)]
 
         return find
 

@@ -123,6 +123,8 @@ def fit_language_codes(labelled: DataFrame, text_col: str = "text", lang_col: st
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang is not null and text is not null")
     found = rows.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
+    if not languages:
+        return LanguageCodes([], *(np.zeros((0, 0)) for _ in range(4)))
     share = np.full((len(languages), FEATURES), 0.5)
     for k, lang in enumerate(languages):
         own = found[found["lang"] == lang]

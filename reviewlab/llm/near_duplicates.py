@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.llm.components import connected_components
+from reviewlab.llm.few import may_hold
 from reviewlab.llm.mapping import map_texts
 from reviewlab.llm.scratch import written
 from reviewlab.llm.words import binary_slices, mix, shingles
@@ -123,24 +124,8 @@ def spanning_forest(linked: np.ndarray, nodes: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[moved], "b": nodes[root[moved]]})
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    words: int = 5,
-    percent: int = 80,
-    names: tuple[str, str, str] = ("n_shingles", "component_id", "first"),
-) -> DataFrame:
-    """Group texts whose shingle sets overlap: ``100 * intersection >= percent * union``.
-
-    Appends to every row, under ``names``: the number of distinct shingles, the smallest id
-    reachable by links (its own included), and whether the row is the one to keep of its
-    group: that with the smallest id, and exactly one if rows repeat.
-
-    Null and empty texts have no shingles and are linked with nothing, each its own group.
-    Rows that repeat an id are compared like any others. A null id never names a group unless
-    all ids of the group are null.
-    """
+def _groups(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their sketches (columns ``c0, c1, ...``), and ``node, least``: the first row of each set's group."""
     columns = [f"c{k}" for k in range(len(docs.columns))]
     rows = docs.toDF(*columns).select(F.monotonically_increasing_id().alias("row"), "*")
     text, key = columns[docs.columns.index(text_col)], columns[docs.columns.index(id_col)]
@@ -150,12 +135,14 @@ def near_duplicates(
     bands = sketch.select("node", F.explode("bands").alias("band"))
     met = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     met = written(met.select("band", "low"), "bands")
+    bands = bands.where(may_hold(met, "band")("band"))
     near = connected_components(bands.join(met, "band").select(F.col("node").alias("a"), F.col("low").alias("b")))
 
     rooms = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     near = near.join(rooms, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     one = sketch.select("row", "node").join(near, "node").groupBy("node", "component", "block", "blocks").agg(F.min("row").alias("row"))
-    sets = sketch.select("row", F.col(text).alias("text")).join(written(one, "clusters"), "row").drop("row")
+    one = written(one, "clusters")
+    sets = sketch.select("row", F.col(text).alias("text")).where(may_hold(one, "row")("row")).join(one, "row").drop("row")
     sets = map_texts(sets, "text", lambda: lambda texts: [binary_slices(*shingles(texts, words))], "shingles binary").drop("text")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = pairs.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "shingles")
@@ -166,10 +153,34 @@ def near_duplicates(
     nodes = nodes.join(groups, "node", "left")
     roots = nodes.where("component is not null").groupBy("component").agg(F.min("least").alias("root"))
     named = nodes.join(roots, "component", "left").select("node", F.coalesce("root", "least").alias("least"))
-    found = sketch.select("row", *columns, "size", "node").join(written(named, "groups"), "node", "left")
-    return found.select(
-        *(F.col(c).alias(name) for c, name in zip(columns, docs.columns)),
-        F.col("size").alias(names[0]),
-        F.when(F.col("node").isNull(), F.col(key)).otherwise(F.col("least.id")).alias(names[1]),
-        F.coalesce(F.col("least.row") == F.col("row"), F.lit(True)).alias(names[2]),
+    return sketch, written(named, "groups")
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """Group texts whose shingle sets overlap: ``100 * intersection >= percent * union``.
+
+    Returns one row per input row: ``id, n_shingles`` (distinct ones) and ``component_id``,
+    the smallest id reachable by links, its own included.
+
+    Null and empty texts have no shingles and are linked with nothing, each its own group.
+    Rows that repeat an id are compared like any others. A null id never names a group unless
+    all ids of the group are null. Other columns are ignored.
+    """
+    sketch, groups = _groups(docs.select(id_col, text_col), id_col, text_col, words, percent)
+    return sketch.join(groups, "node", "left").select(
+        F.col("c0").alias("id"), F.col("size").alias("n_shingles"), F.when(F.col("node").isNull(), F.col("c0")).otherwise(F.col("least.id")).alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group of :func:`near_duplicates`: that with the smallest id.
+
+    If rows repeat an id and a text, exactly one stays. Rows without words all stay. All
+    columns are kept.
+    """
+    sketch, groups = _groups(docs, id_col, text_col, words, percent)
+    dropped = written(sketch.select("row", "node").join(groups, "node").where("row != least.row").select("row"), "dropped")
+    gone = may_hold(dropped, "row")("row")
+    rows = sketch.drop("size", "node", "bands")
+    kept = rows.where(~gone).unionAll(rows.where(gone).join(dropped, "row", "left_anti"))
+    return kept.drop("row").toDF(*docs.columns)

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from reviewlab.llm.decontamination import find_benchmark_copies
 from reviewlab.llm.language_id import fit_language_codes, identify_languages
+from reviewlab.llm.language_model import fit_bigram_model, score_texts
+from reviewlab.llm.main_text import extract_main_text, learn_weights
 from reviewlab.llm.near_duplicates import near_duplicates
 from reviewlab.llm.packing import pack_documents
 from reviewlab.llm.secret_scan import scan_secrets
 from reviewlab.llm.token_counts import count_tokens
+from reviewlab.llm.vector_links import link_vectors
+from reviewlab.llm.web_archive import archive_pages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,10 +50,34 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, on shingles of four words?"""
-    found = near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"), words=4, percent=80)
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    found = near_duplicates(_table(spark, folder, "documents"), words=4, percent=80).withColumnRenamed("id", "doc_id")
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where does each piece of each document lie in training sequences of 1,024 tokens?"""
     return pack_documents(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is the article of each web page, without menus, adverts and other furniture?"""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, learn_weights(pages)).drop("html")
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document under a bigram model of six sevenths of the documents?"""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(_remainder(7) == 2, F.lit(False)).alias("held_out"))
+    return score_texts(docs, fit_bigram_model(docs.where(_remainder(7) != 2))).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings are close to each other, and which one stands for each group?"""
+    found = link_vectors(_table(spark, folder, "embeddings"), least=0.9).withColumnRenamed("id", "vec_id")
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How is each page stored in the web archives, in the order of their capture index?"""
+    found = archive_pages(_table(spark, folder, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")

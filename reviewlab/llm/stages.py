@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlab.llm import decontamination, packing, secret_scan
 from reviewlab.llm.language_id import UNKNOWN, fit_language_codes, identify_languages
 from reviewlab.llm.mapping import unused_name
-from reviewlab.llm.near_duplicates import near_duplicates
+from reviewlab.llm.near_duplicates import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,8 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    names = tuple(unused_name(docs, n) for n in ("n_shingles", "component", "first_of_group"))
-    return near_duplicates(docs, names=names).where(names[2]).select(docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -53,11 +53,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word of all texts in order, and the number of words of each text."""
-    data, offsets = text_bytes(texts)
-    if not data.size:
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of all texts starts and ends in their bytes."""
     inside = ~_SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -65,13 +62,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[at] = inside[at]  # a text's first byte starts a word even where the text before ends in one
     last = inside.copy()
     last[:-1] &= ~inside[1:] | first[1:]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, with A-Z lower-cased."""
     padded = np.zeros(data.size + 8, np.uint8)
     padded[: data.size] = _LOWER[data]
     lanes = np.ndarray(data.size + 1, "<u8", buffer=padded, strides=(1,))
     length = ends - starts
     hashes = mix(length.astype(np.uint64) * _SPREAD)
-    live, done = np.flatnonzero(length <= _LONG_WORD), 0
+    live, done = np.flatnonzero((length > 0) & (length <= _LONG_WORD)), 0
     while live.size:
         left = length[live] - done
         part = lanes[starts[live] + done] & _KEEP[np.minimum(left, 8)]
@@ -80,7 +81,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for k in np.flatnonzero(length > _LONG_WORD):
         digest = hashlib.blake2b(padded[starts[k] : ends[k]].tobytes(), digest_size=8).digest()
         hashes[k] = int.from_bytes(digest, "little")
-    return hashes, np.diff(np.searchsorted(starts, offsets))
+    return hashes
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word of all texts in order, and the number of words of each text."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_spans(data, offsets)
+    return hash_spans(data, starts, ends), np.diff(np.searchsorted(starts, offsets))
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
