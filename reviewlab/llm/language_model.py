@@ -24,8 +24,8 @@ from reviewlab.llm.mapping import map_texts
 from reviewlab.llm.scratch import new_folder, written
 from reviewlab.llm.words import mix, slices, word_hashes
 
-PART_BYTES = 32 << 20
-HELD_WORDS = 3_000_000
+PART_BYTES = 12 << 20
+HELD_WORDS = 1_500_000
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 
 
