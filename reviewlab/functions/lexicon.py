@@ -1,16 +1,16 @@
 """Lexicon lookups compiled into Column expressions.
 
-Lexicons (emoji names, word lists, lemmas, valence, phrase rules, token vectors) are small,
-fixed-size reference tables. A lookup against them is compiled into a literal map or array
-inside the plan, which keeps the work row-local: no shuffle, no join, no Python.
-
-Every collection is bounded by :data:`MAX_LITERAL_ENTRIES` and checked before it reaches the
-driver. Callers that may face a larger table use the join-based path of
-:func:`map_tokens_by_join` instead (see :func:`map_tokens`).
+Lexicons (emoji names, word lists, lemmas, valence, phrase rules, token vectors) are reference
+tables that don't grow with the reviews. A lookup against them is compiled into the plan,
+which keeps the work row-local: no shuffle, no join, no Python. Entries are spread over many
+small maps by the key's checksum, so a lookup takes the same time however long the lexicon is.
+Tables that grow with the corpus, such as spelling suggestions, are joined instead.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,41 +18,33 @@ from pyspark.sql import functions as F
 
 from reviewlab.functions.text import java_quote
 
-# Largest lexicon compiled into a literal expression. Above it, lookups go through joins.
-MAX_LITERAL_ENTRIES = 50_000
-
 # Marker that brackets regex matches before splitting; a Unicode noncharacter never found
 # in interchanged text.
 _MARK = "﷐"
 
 
-class LexiconTooLarge(ValueError):
-    """Raised when a lexicon exceeds the literal-expression bound."""
+class Lookup:
+    """A lexicon as a constant of the plan: many small maps, chosen by the key's CRC-32."""
 
+    def __init__(self, pairs, value_type: str = "string"):
+        pairs = list(pairs)
+        self._size = max(1, len(pairs) // 2)
+        maps: list[dict] = [{} for _ in range(self._size)]
+        for key, value in pairs:
+            maps[zlib.crc32(key.encode()) % self._size][key] = value
+        self._maps = F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), f"array<map<string,{value_type}>>")
 
-def bounded_rows(df: DataFrame, limit: int = MAX_LITERAL_ENTRIES) -> list:
-    """Collect a lexicon after checking that it has at most ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise LexiconTooLarge(f"lexicon has more than {limit} rows")
-    return rows
+    def get(self, key: Column) -> Column:
+        """The key's value, or null if it isn't listed."""
+        return F.try_element_at(F.get(self._maps, F.crc32(key.cast("binary")) % self._size), key)
 
+    def has(self, key: Column) -> Column:
+        """Whether the key is listed (false for null)."""
+        return F.coalesce(self.get(key).isNotNull(), F.lit(False))
 
-def literal_map(pairs, key_type: str = "string", value_type: str = "string") -> Column:
-    """A literal ``map<key, value>`` from Python pairs (keys must be distinct)."""
-    pairs = list(pairs)
-    if not pairs:
-        return F.create_map().cast(f"map<{key_type},{value_type}>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs]).cast(f"array<{key_type}>")
-    vals = F.array(*[F.lit(v) for _, v in pairs]).cast(f"array<{value_type}>")
-    return F.map_from_arrays(keys, vals)
 
-
-def literal_array(values, element_type: str = "string") -> Column:
-    values = list(values)
-    if not values:
-        return F.array().cast(f"array<{element_type}>")
-    return F.array(*[F.lit(v) for v in values]).cast(f"array<{element_type}>")
+def word_set(words) -> Lookup:
+    return Lookup(((w, True) for w in set(words)), "boolean")
 
 
 @dataclass(frozen=True)
@@ -69,7 +61,7 @@ class EmojiLexicon:
             .groupBy("sequence")
             .agg(F.min("name").alias("name"))
         )
-        rows = bounded_rows(df)
+        rows = df.collect()
         return cls(tuple(sorted((r["sequence"], r["name"]) for r in rows)))
 
     @property
@@ -96,12 +88,12 @@ class EmojiLexicon:
         """
         if not self.entries:
             return c
-        names = literal_map(self.entries)
+        names = Lookup(self.entries)
         marked = F.regexp_replace(c, self.pattern, _MARK + "$1" + _MARK)
         parts = F.split(marked, _MARK)
         swapped = F.transform(
             parts,
-            lambda p, i: F.when(i % 2 == 1, F.concat(F.lit(":"), F.try_element_at(names, p), F.lit(":"))).otherwise(p),
+            lambda p, i: F.when(i % 2 == 1, F.concat(F.lit(":"), names.get(p), F.lit(":"))).otherwise(p),
         )
         return F.when(c.rlike(self.pattern), F.array_join(swapped, "")).otherwise(c)
 
@@ -114,38 +106,4 @@ def word_list(word_lists: DataFrame, name: str) -> list[str]:
         .where(F.col("word").isNotNull())
         .distinct()
     )
-    return sorted(r["word"] for r in bounded_rows(df))
-
-
-def map_tokens(tokens: Column, mapping: Column) -> Column:
-    """Replace each token found in a literal map; other tokens stay."""
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(mapping, t), t))
-
-
-def drop_tokens(tokens: Column, words: Column) -> Column:
-    """Drop tokens listed in a literal array; order and repeats of the rest are kept."""
-    return F.filter(tokens, lambda t: ~F.array_contains(words, t))
-
-
-def map_tokens_by_join(
-    df: DataFrame, id_col: str, tokens_col: str, lexicon: DataFrame, key: str, value: str, out_col: str
-) -> DataFrame:
-    """Join-based token replacement for lexicons too large for a literal map.
-
-    Explodes tokens with their positions, left-joins the lexicon on the token, and regroups
-    by ``id_col`` in position order. Rows whose token array is null keep a null result.
-    ``lexicon`` must hold one row per ``key``.
-    """
-    exploded = df.select(id_col, F.posexplode_outer(tokens_col).alias("_pos", "_tok"))
-    joined = exploded.join(
-        lexicon.select(F.col(key).alias("_tok"), F.col(value).alias("_rep")), "_tok", "left"
-    )
-    regrouped = joined.groupBy(id_col).agg(
-        F.array_sort(
-            F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("_rep", "_tok").alias("t"))))
-        ).alias("_pairs")
-    )
-    out = regrouped.select(id_col, F.transform("_pairs", lambda p: p["t"]).alias(out_col))
-    return df.join(out, id_col, "left").withColumn(
-        out_col, F.when(F.col(tokens_col).isNull(), F.lit(None)).otherwise(F.col(out_col))
-    )
+    return sorted(r["word"] for r in df.collect())

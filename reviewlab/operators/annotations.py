@@ -297,13 +297,13 @@ def annotator_agreement(matrix: DataFrame, annotators=ALL_ANNOTATORS) -> DataFra
     marg_a = both.groupBy("annotator_a", "annotator_b", F.col("ra").alias("v")).agg(F.count(F.lit(1)).alias("na"))
     marg_b = both.groupBy("annotator_a", "annotator_b", F.col("rb").alias("v")).agg(F.count(F.lit(1)).alias("nb"))
     pe_terms = marg_a.join(marg_b, ["annotator_a", "annotator_b", "v"]).groupBy("annotator_a", "annotator_b").agg(
-        F.sum(F.col("na") * F.col("nb")).alias("pe_num")
+        F.sum(F.col("na").cast("double") * F.col("nb")).alias("pe_num")
     )
     grid = matrix.sparkSession.createDataFrame(pairs, "annotator_a string, annotator_b string")
     out = grid.join(base, ["annotator_a", "annotator_b"], "left").join(pe_terms, ["annotator_a", "annotator_b"], "left")
     n = F.coalesce(F.col("both"), F.lit(0)).cast("long")
     po = F.col("equal") / F.col("both")
-    pe = F.coalesce(F.col("pe_num"), F.lit(0)) / (F.col("both") * F.col("both"))
+    pe = F.coalesce(F.col("pe_num"), F.lit(0)) / (F.col("both").cast("double") * F.col("both"))
     return out.select(
         "annotator_a",
         "annotator_b",

@@ -126,12 +126,13 @@ def pmi_bigrams(
 
     j = kept.join(wa, [cond(kept, wa, "target"), kept["a"] == wa["a"]]).select(kept["*"], wa["ca"])
     j = j.join(wb, [cond(j, wb, "target"), j["b"] == wb["b"]]).select(j["*"], wb["cb"])
+    n_tokens = F.broadcast(n_tokens)  # one row per class
     j = j.join(n_tokens, [cond(j, n_tokens, "target")]).select(j["*"], n_tokens["N"])
     scored = j.select(
         "target",
         F.concat_ws(" ", "a", "b").alias("bigram"),
         F.col("cab").alias("frequency"),
-        (F.log2(F.col("cab") * F.col("N") / (F.col("ca") * F.col("cb")))).alias("pmi_score"),
+        (F.log2(F.col("cab").cast("double") * F.col("N") / (F.col("ca").cast("double") * F.col("cb")))).alias("pmi_score"),
     )
     top = top_k_per_group(
         scored.withColumn("_r", F.round("pmi_score", 6)), ["target"], [F.col("_r").desc(), F.col("bigram").asc()], n

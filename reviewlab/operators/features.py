@@ -8,18 +8,28 @@ read the same quantities as sparse MLlib vectors built in the JVM.
 
 from __future__ import annotations
 
+from threading import Lock
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlab.functions import text as tx
-from reviewlab.functions.lexicon import LexiconTooLarge, bounded_rows, literal_map
+from reviewlab.functions.lexicon import Lookup
 from reviewlab.operators.ranking import global_positions
 
-NUMERIC = ("has_number", "has_rating_number", "text_length", "n_tokens", "sentiment")
+# Singular values below this share of the largest are rounding noise of the squared matrix.
+RANK_CUT = 1e-7
 
-# Largest vocabulary a fitted vectorizer keeps in its model.
-MAX_VOCABULARY = 2_000_000
+# MLlib's eigenvalue solver keeps static state, so fits on several threads take turns.
+_ONE_SOLVER = Lock()
+
+NUMERIC = ("has_number", "has_rating_number", "text_length", "n_tokens", "sentiment")
 
 
 def scaler_stats(fit: DataFrame, cols=NUMERIC) -> dict:
@@ -65,20 +75,18 @@ def fit_vocabulary(fit_terms: DataFrame, terms_col: str = "terms") -> DataFrame:
 
 
 def term_counts(docs: DataFrame, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """(review_id, term, term_index, occurrences) for vocabulary terms present in each review."""
+    """(review_id, term, term_index, occurrences, idf) for vocabulary terms present in each review."""
     occ = docs.select("review_id", F.explode(terms_col).alias("term")).groupBy("review_id", "term").agg(
         F.count(F.lit(1)).alias("occurrences")
     )
-    return occ.join(vocab.select("term", "term_index"), "term").select("review_id", "term", "term_index", "occurrences")
+    return occ.join(vocab.select("term", "term_index", "idf"), "term").select("review_id", "term", "term_index", "occurrences", "idf")
 
 
-def tfidf_weights(counts: DataFrame, vocab: DataFrame) -> DataFrame:
+def tfidf_weights(counts: DataFrame) -> DataFrame:
     """(review_id, term, term_index, weight): count x idf, scaled to unit Euclidean norm."""
-    raw = counts.join(vocab.select("term", "idf"), "term").withColumn("raw", F.col("occurrences") * F.col("idf"))
-    norms = raw.groupBy("review_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norms, "review_id").select(
-        "review_id", "term", "term_index", (F.col("raw") / F.col("norm")).alias("weight")
-    ).where(F.col("weight") != 0)
+    raw = counts.withColumn("raw", F.col("occurrences") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("review_id")))
+    return raw.select("review_id", "term", "term_index", (F.col("raw") / norm).alias("weight")).where(F.col("weight") != 0)
 
 
 def fit_lsa(fit_vectors: DataFrame, vector_col: str, k: int = 100) -> np.ndarray:
@@ -88,17 +96,16 @@ def fit_lsa(fit_vectors: DataFrame, vector_col: str, k: int = 100) -> np.ndarray
     products). k is reduced to the matrix rank. Each vector is signed so that its
     largest-magnitude entry is positive, ties to the lower index.
     """
-    from pyspark.mllib.linalg import Vectors as MV
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    rows = fit_vectors.select(vector_col).rdd.map(lambda r: MV.fromML(r[0]))
+    rows = MLUtils.convertVectorColumnsFromML(fit_vectors.select(vector_col), vector_col).persist()
     mat = RowMatrix(rows)
     n_cols = mat.numCols()
     k_eff = int(min(k, n_cols, max(1, mat.numRows())))
-    svd = mat.computeSVD(k_eff, computeU=False, rCond=1e-9)
+    with _ONE_SOLVER:
+        svd = mat.computeSVD(k_eff, computeU=False, rCond=RANK_CUT)
+    rows.unpersist()
     s = np.asarray(svd.s.toArray())
     v = np.asarray(svd.V.toArray())[:, : len(s)]
-    keep = s > s[0] * 1e-9 if len(s) else np.array([], dtype=bool)
+    keep = s > s[0] * RANK_CUT if len(s) else np.array([], dtype=bool)
     v = v[:, keep]
     for j in range(v.shape[1]):
         col = v[:, j]
@@ -110,33 +117,20 @@ def fit_lsa(fit_vectors: DataFrame, vector_col: str, k: int = 100) -> np.ndarray
 
 
 def components_table(spark, v: np.ndarray) -> DataFrame:
-    """Long (term_index, component, value) table of the singular vectors (non-zeros only)."""
-    rows = [
-        (int(i), int(j), float(v[i, j])) for i in range(v.shape[0]) for j in range(v.shape[1]) if v[i, j] != 0.0
-    ]
-    return spark.createDataFrame(rows, "term_index int, component int, value double")
-
-
-def lsa_projection(weights: DataFrame, components: DataFrame, ids: DataFrame, k: int) -> DataFrame:
-    """(review_id, component, value): TF-IDF rows projected on the components; zeros if empty."""
-    proj = (
-        weights.select("review_id", "term_index", "weight")
-        .join(components, "term_index")
-        .groupBy("review_id", "component")
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
-    )
-    grid = ids.select("review_id", F.explode(F.sequence(F.lit(0), F.lit(max(k - 1, 0)))).alias("component"))
-    if k == 0:
-        grid = grid.where(F.lit(False))
-    return grid.join(proj, ["review_id", "component"], "left").select(
-        "review_id", F.col("component").cast("int").alias("component"), F.coalesce("value", F.lit(0.0)).alias("value")
-    )
+    """(term_index, loadings array<double>): each term's row of the singular vectors."""
+    rows = pa.table({"term_index": np.arange(len(v), dtype=np.int32), "loadings": pa.array(v.tolist(), pa.list_(pa.float64()))})
+    return spark.createDataFrame(rows)
 
 
-def lsa_arrays(projection: DataFrame, k: int) -> DataFrame:
-    """(review_id, lsa array<double>) ordered by component."""
-    return projection.groupBy("review_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("component", "value"))), lambda s: s["value"]).alias("lsa")
+def lsa_arrays(weights: DataFrame, components: DataFrame, ids: DataFrame, k: int) -> DataFrame:
+    """(review_id, lsa array<double>): TF-IDF rows projected on the components; zeros if empty."""
+    loads = weights.join(components, "term_index").select(
+        "review_id", array_to_vector(F.transform("loadings", lambda x: x * F.col("weight"))).alias("part")
+    )
+    sums = loads.groupBy("review_id").agg(Summarizer.sum(F.col("part")).alias("total"))
+    arrays = sums.select("review_id", vector_to_array("total").alias("lsa"))
+    return ids.select("review_id").join(arrays, "review_id", "left").select(
+        "review_id", F.coalesce("lsa", F.array_repeat(F.lit(0.0), k)).alias("lsa")
     )
 
 
@@ -144,26 +138,14 @@ class TokenVectors:
     """Stand-in token embeddings: mean vector per review over its first 128 word runs."""
 
     def __init__(self, token_vectors: DataFrame):
-        self.table = token_vectors
-        try:
-            rows = bounded_rows(token_vectors.select("token", "vector"))
-            self.entries = sorted((r["token"], [float(x) for x in r["vector"]]) for r in rows)
-        except LexiconTooLarge:
-            self.entries = None
-        self.dim = len(self.entries[0][1]) if self.entries else len(token_vectors.first()["vector"])
+        rows = token_vectors.select("token", "vector").collect()
+        self.dim = len(rows[0]["vector"]) if rows else 0
+        self.vectors = Lookup(((r["token"], [float(x) for x in r["vector"]]) for r in rows), "array<float>")
 
     def with_mean_vectors(self, df: DataFrame, text_col: str, max_tokens: int = 128) -> DataFrame:
         """Add ``vector`` (array<float>, null when no listed token) and ``tokens_used``."""
         toks = F.slice(tx.word_runs(F.col(text_col)), 1, max_tokens)
-        if self.entries is not None:
-            m = literal_map(self.entries, "string", "array<float>")
-            staged = df.withColumn("_vecs", F.filter(F.transform(toks, lambda t: F.try_element_at(m, t)), lambda v: v.isNotNull()))
-        else:
-            ex = df.select("review_id", F.posexplode(toks).alias("_p", "token"))
-            j = ex.join(self.table, "token").groupBy("review_id").agg(F.collect_list("vector").alias("_vecs"))
-            staged = df.join(j, "review_id", "left").withColumn(
-                "_vecs", F.coalesce("_vecs", F.array().cast("array<array<float>>"))
-            )
+        staged = df.withColumn("_vecs", F.filter(F.transform(toks, self.vectors.get), lambda v: v.isNotNull()))
         zero = F.array_repeat(F.lit(0.0), self.dim)
         total = F.aggregate("_vecs", zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
         n = F.size("_vecs")
@@ -180,11 +162,10 @@ def token_id_encoding(df: DataFrame, token_vectors: DataFrame, text_col: str, le
 
     Listed tokens get 5 + their position in code-point order; others get 1 (unknown).
     """
-    rows = bounded_rows(token_vectors.select("token"))
-    vocab = sorted(r["token"] for r in rows)
-    ids = literal_map([(t, 5 + i) for i, t in enumerate(vocab)], "string", "int")
+    vocab = sorted(r["token"] for r in token_vectors.select("token").collect())
+    ids = Lookup(((t, 5 + i) for i, t in enumerate(vocab)), "int")
     toks = F.slice(tx.word_runs(F.coalesce(F.col(text_col), F.lit(""))), 1, length - 2)
-    body = F.transform(toks, lambda t: F.coalesce(F.try_element_at(ids, t), F.lit(1)))
+    body = F.transform(toks, lambda t: F.coalesce(ids.get(t), F.lit(1)))
     staged = df.withColumn("_body", body)
     pad = F.array_repeat(F.lit(0), F.lit(length - 2) - F.size("_body"))
     input_ids = F.concat(F.array(F.lit(2)), F.col("_body"), F.array(F.lit(3)), pad)

@@ -30,7 +30,6 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlab.functions.lexicon import bounded_rows
 from reviewlab.operators import features as fx
 from reviewlab.sources.store import cut_lineage
 
@@ -75,8 +74,13 @@ class ReviewClassifier:
 
     # ------------------------------------------------------------ fitting
     @classmethod
-    def fit(cls, kind: str, fit: DataFrame) -> "ReviewClassifier":
-        """Fit on rows with ``target`` 0 or 1 (feature stages are fitted on these rows only)."""
+    def fit(cls, kind: str, fit: DataFrame, shared: dict | None = None) -> "ReviewClassifier":
+        """Fit on rows with ``target`` 0 or 1 (feature stages are fitted on these rows only).
+
+        Models of several kinds that are fitted on the same rows may pass one dict as
+        ``shared``: vocabulary and singular vectors are then computed once.
+        """
+        shared = {} if shared is None else shared
         if kind not in MODEL_KINDS:
             raise ValueError(f"unknown model kind {kind!r}")
         fit = fit.where(F.col("target").isin(0, 1))
@@ -95,16 +99,17 @@ class ReviewClassifier:
         part = _text_part(kind)
         if part is not None:
             fit_terms = fit.select("review_id", fx.terms(F.col("processed_text")).alias("terms"))
-            model.vocab = cut_lineage(fx.fit_vocabulary(fit_terms))
+            if "vocabulary" not in shared:
+                shared["vocabulary"] = cut_lineage(fx.fit_vocabulary(fit_terms))
+            model.vocab = shared["vocabulary"]
             model.meta["vocab_size"] = model.vocab.count()
         stages = model._vector_stages()
         if part == "lsa":
-            tfidf = PipelineModel(stages=model._tfidf_stages("lsa_tfidf")).transform(
-                fit.select("review_id", fx.terms(F.col("processed_text")).alias("terms"))
-            )
-            v = fx.fit_lsa(tfidf, "lsa_tfidf", LSA_COMPONENTS)
-            model.meta["k"] = int(v.shape[1])
-            model.components = cut_lineage(fx.components_table(fit.sparkSession, v))
+            if "lsa" not in shared:
+                tfidf = PipelineModel(stages=model._tfidf_stages("lsa_tfidf")).transform(fit_terms)
+                v = fx.fit_lsa(tfidf, "lsa_tfidf", LSA_COMPONENTS)
+                shared["lsa"] = int(v.shape[1]), cut_lineage(fx.components_table(fit.sparkSession, v))
+            model.meta["k"], model.components = shared["lsa"]
         if kind == "bert_clf_loaded":
             model.meta["vector_dim"] = len(fit.select("vector").first()[0])
         prepared = model._prepare(fit, stages)
@@ -143,7 +148,7 @@ class ReviewClassifier:
         )
 
     def _tfidf_stages(self, out_col: str) -> list:
-        vocab_rows = bounded_rows(self.vocab.select("term", "term_index", "idf"), fx.MAX_VOCABULARY)
+        vocab_rows = self.vocab.select("term", "term_index", "idf").collect()
         ordered = sorted(vocab_rows, key=lambda r: r["term_index"])
         cv = CountVectorizerModel.from_vocabulary([r["term"] for r in ordered], inputCol="terms", outputCol="_tf")
         ep = ElementwiseProduct(scalingVec=DenseVector([r["idf"] for r in ordered]), inputCol="_tf", outputCol="_tfidf_raw")
@@ -154,7 +159,7 @@ class ReviewClassifier:
         stages = []
         inputs = [] if self.kind == "bert_clf_loaded" else ["_num"]
         if part == "bow":
-            vocab_rows = bounded_rows(self.vocab.select("term", "term_index"), fx.MAX_VOCABULARY)
+            vocab_rows = self.vocab.select("term", "term_index").collect()
             ordered = [r["term"] for r in sorted(vocab_rows, key=lambda r: r["term_index"])]
             stages.append(CountVectorizerModel.from_vocabulary(ordered, inputCol="terms", outputCol="_text"))
             inputs.append("_text")
@@ -181,13 +186,9 @@ class ReviewClassifier:
         if part == "lsa" and self.components is not None:
             k = int(self.meta["k"])
             docs = out.select("review_id", "terms")
-            counts = fx.term_counts(docs, self.vocab)
-            weights = fx.tfidf_weights(counts, self.vocab)
-            proj = fx.lsa_projection(weights, self.components, docs.select("review_id"), k)
-            arrays = fx.lsa_arrays(proj, k)
-            out = out.join(arrays, "review_id", "left").withColumn(
-                "_lsa", array_to_vector(F.coalesce("lsa", F.array_repeat(F.lit(0.0), k)))
-            ).drop("lsa")
+            weights = fx.tfidf_weights(fx.term_counts(docs, self.vocab))
+            arrays = fx.lsa_arrays(weights, self.components, docs, k)
+            out = out.join(arrays, "review_id", "left").withColumn("_lsa", array_to_vector("lsa")).drop("lsa")
         if self.kind in ("bert_ls", "bert_clf_loaded"):
             out = out.withColumn("_vec", array_to_vector(F.col("vector").cast("array<double>")))
         if stages is not None:
@@ -260,15 +261,3 @@ def _spark():
     from pyspark.sql import SparkSession
 
     return SparkSession.getActiveSession()
-
-
-def majority_class(fit: DataFrame) -> float:
-    """The target with most fit rows, ties to the smaller label."""
-    row = (
-        fit.where(F.col("target").isin(0, 1))
-        .groupBy("target")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), F.col("target").asc())
-        .first()
-    )
-    return float(row["target"])

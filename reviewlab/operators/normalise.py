@@ -10,7 +10,9 @@ per job and checkpointed.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +20,14 @@ from pyspark.sql import functions as F
 from reviewlab.functions import text as tx
 from reviewlab.functions.lexicon import (
     EmojiLexicon,
-    bounded_rows,
-    literal_array,
-    literal_map,
+    Lookup,
     word_list,
+    word_set,
 )
 from reviewlab.operators import spelling
 from reviewlab.sources.store import cut_lineage
 from reviewlab.sources.tables import Tables
 
-# Nested replace() calls are generated up to this many rules; longer rule lists are applied
-# with one aggregate() over a literal array.
-_NESTED_RULES = 100
-
 # Sentiment constants of the valence rules: emphasis for all-capital words, booster decay
 # with distance, the negation factor, the contrast weights around "but", and the
 # exclamation-mark step with its cap, then the normalisation constant alpha.
@@ -59,15 +56,15 @@ class Valence:
         )
         negs = low.where(F.col("kind") == "negation").select("token").distinct()
         return cls(
-            tuple(sorted((r["token"], r["score"]) for r in bounded_rows(words))),
-            tuple(sorted((r["token"], r["score"]) for r in bounded_rows(boosters))),
-            tuple(sorted(r["token"] for r in bounded_rows(negs))),
+            tuple(sorted((r["token"], r["score"]) for r in words.collect())),
+            tuple(sorted((r["token"], r["score"]) for r in boosters.collect())),
+            tuple(sorted(r["token"] for r in negs.collect())),
         )
 
 
 @dataclass
 class TextLexicons:
-    """The lexicons the normalisation chain reads, collected once per job (size-checked)."""
+    """The lexicons the normalisation chain reads, collected once per job."""
 
     emoji: EmojiLexicon
     dictionary: DataFrame
@@ -79,6 +76,11 @@ class TextLexicons:
     valence: Valence
     extra_stop: list = field(default_factory=list)
 
+    @cached_property
+    def known_terms(self) -> Lookup:
+        """The spelling dictionary's usable terms."""
+        return word_set(r["term"] for r in self.dictionary.where(F.col("count").isNotNull()).select("term").collect())
+
     @classmethod
     def from_tables(cls, t: Tables) -> "TextLexicons":
         lem = t.lemmas.where(F.col("form").isNotNull() & F.col("lemma").isNotNull()).groupBy("form").agg(
@@ -90,7 +92,7 @@ class TextLexicons:
             blocked=word_list(t.word_lists, "blocked"),
             protected=word_list(t.word_lists, "protected"),
             stop=word_list(t.word_lists, "stop"),
-            lemmas=tuple(sorted((r["form"], r["lemma"]) for r in bounded_rows(lem))),
+            lemmas=tuple(sorted((r["form"], r["lemma"]) for r in lem.collect())),
             rules=phrase_rules(t.phrase_rules),
             valence=Valence.from_table(t.valence),
         )
@@ -98,7 +100,7 @@ class TextLexicons:
 
 def phrase_rules(rules: DataFrame) -> tuple:
     """Ordered (phrase, replacement) pairs; a null replacement joins the words with ``_``."""
-    rows = bounded_rows(rules.select("priority", "phrase", "replacement").where(F.col("phrase").isNotNull()))
+    rows = rules.select("priority", "phrase", "replacement").where(F.col("phrase").isNotNull()).collect()
     ordered = sorted(rows, key=lambda r: r["priority"])
     return tuple(
         (r["phrase"], r["replacement"] if r["replacement"] is not None else r["phrase"].replace(" ", "_"))
@@ -122,23 +124,18 @@ def fuse_phrases(c: Column, rules) -> Column:
 
     Each rule replaces every non-overlapping occurrence, left to right, as a plain substring.
     """
-    rules = list(rules)
-    if len(rules) <= _NESTED_RULES:
-        out = c
-        for phrase, rep in rules:
-            out = F.replace(out, F.lit(phrase), F.lit(rep))
-        return out
-    arr = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(r).alias("r")) for p, r in rules])
-    return F.aggregate(arr, c, lambda acc, x: F.replace(acc, x["p"], x["r"]))
+    pairs = F.from_json(F.lit(json.dumps([{"p": p, "r": r} for p, r in rules])), "array<struct<p:string,r:string>>")
+    return F.aggregate(pairs, c, lambda text, rule: F.replace(text, rule["p"], rule["r"]))
 
 
 def lemmatise(tokens: Column, lemmas) -> Column:
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(literal_map(lemmas), t), t))
+    known = Lookup(lemmas)
+    return F.transform(tokens, lambda t: F.coalesce(known.get(t), t))
 
 
 def drop_stop_words(tokens: Column, stop) -> Column:
-    words = literal_array(sorted(set(stop)))
-    return F.filter(tokens, lambda t: ~F.array_contains(words, t))
+    words = word_set(stop)
+    return F.filter(tokens, lambda t: ~words.has(t))
 
 
 def with_sentiment(df: DataFrame, text_col: str, val: Valence, out_col: str = "sentiment") -> DataFrame:
@@ -156,9 +153,9 @@ def with_sentiment(df: DataFrame, text_col: str, val: Valence, out_col: str = "s
     of re-splitting the text for every token.
     """
     t = F.coalesce(F.col(text_col), F.lit(""))
-    words = literal_map(val.words, "string", "double")
-    boost = literal_map(val.boosters, "string", "double")
-    negs = literal_array(val.negations)
+    words = Lookup(val.words, "double")
+    boost = Lookup(val.boosters, "double")
+    negs = word_set(val.negations)
     staged = (
         df.withColumn("_s_text", t)
         .withColumn("_s_toks", tx.white_tokens(F.col("_s_text")))
@@ -169,7 +166,7 @@ def with_sentiment(df: DataFrame, text_col: str, val: Valence, out_col: str = "s
     low, first_but, has_lower = F.col("_s_low"), F.col("_s_but"), F.col("_s_lower")
 
     def score(tok, i):
-        v = F.try_element_at(words, F.get(low, i))
+        v = words.get(F.get(low, i))
         sgn = F.signum(v)
         caps = F.when(
             has_lower & tok.rlike(r"\p{Lu}") & ~tok.rlike(r"[\p{Ll}\p{Lt}]"), sgn * CAPS_INCREMENT
@@ -178,8 +175,8 @@ def with_sentiment(df: DataFrame, text_col: str, val: Valence, out_col: str = "s
         negated = F.lit(False)
         for d, decay in enumerate(BOOSTER_DECAY, start=1):
             prev = F.get(low, i - d)
-            boosted = boosted + F.coalesce(F.try_element_at(boost, prev), F.lit(0.0)) * decay * sgn
-            negated = negated | F.coalesce(F.array_contains(negs, prev), F.lit(False))
+            boosted = boosted + F.coalesce(boost.get(prev), F.lit(0.0)) * decay * sgn
+            negated = negated | negs.has(prev)
         base = (v + caps + boosted) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
         weight = (
             F.when(first_but == 0, 1.0)
@@ -231,7 +228,7 @@ def normalise_frame(
     keep = sorted(set(lex.blocked) | set(lex.protected if protected is None else protected))
     usable = spelling.usable_suggestions(suggestions, keep)
     tokd = base.withColumn("_tokens", tx.space_tokens(F.col("cleaned")))
-    corrected = spelling.correct_tokens(tokd, id_col, "_tokens", usable)
+    corrected = spelling.correct_tokens(tokd, id_col, "_tokens", usable, lex.known_terms)
     corrected_text = F.array_join(F.col("corrected"), " ")
     lem_tokens = lemmatise(tx.space_tokens(corrected_text), lex.lemmas)
     lemmatised = F.array_join(lem_tokens, " ")

@@ -16,14 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlab.functions.lexicon import bounded_rows, literal_map
+from reviewlab.functions.lexicon import Lookup
 from reviewlab.functions.text import space_tokens
 
 MAX_DISTANCE = 2
 PREFIX_LENGTH = 7
 MIN_WORD_LENGTH = 3
-# Largest suggestion table compiled into a literal map; larger ones are joined.
-MAX_SUGGESTION_LITERAL = 5_000
 
 
 def term_dictionary(term_counts: DataFrame) -> DataFrame:
@@ -135,37 +133,29 @@ def usable_suggestions(suggestions: DataFrame, keep_words: list[str]) -> DataFra
     return suggestions.join(F.broadcast(keep), "word", "left_anti")
 
 
-def correct_tokens(df: DataFrame, id_col: str, tokens_col: str, suggestions: DataFrame) -> DataFrame:
+def correct_tokens(df: DataFrame, id_col: str, tokens_col: str, suggestions: DataFrame, known: Lookup | None = None) -> DataFrame:
     """Replace tokens that have a suggestion; add ``corrected`` and ``corrections`` arrays.
 
     ``corrections`` lists the original tokens replaced, in text order with repeats, or null.
-    A suggestion table within :data:`MAX_SUGGESTION_LITERAL` rows becomes a literal map (no
-    shuffle); a larger one is joined on the exploded tokens and regrouped per row.
+    Only words that may need a correction are joined with the suggestions: those of three
+    characters or more that aren't ``known``. Each row then applies its own few corrections.
     """
-    pairs = suggestions.select("word", "suggestion")
-    try:
-        rows = bounded_rows(pairs, MAX_SUGGESTION_LITERAL)
-    except ValueError:
-        rows = None
-    if rows is not None:
-        m = literal_map(sorted((r["word"], r["suggestion"]) for r in rows))
-        toks = F.col(tokens_col)
-        corrected = F.transform(toks, lambda t: F.coalesce(F.try_element_at(m, t), t))
-        hits = F.filter(toks, lambda t: F.try_element_at(m, t).isNotNull())
-        return df.withColumn("corrected", corrected).withColumn(
-            "corrections", F.when(F.size(hits) > 0, hits)
-        )
-    exploded = df.select(id_col, F.posexplode(tokens_col).alias("_pos", "word"))
-    joined = exploded.join(pairs, "word", "left")
-    regrouped = joined.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "word", "suggestion"))).alias("_p")
+    words = df.select(id_col, F.explode(F.array_distinct(tokens_col)).alias("word")).where(F.length("word") >= MIN_WORD_LENGTH)
+    if known is not None:
+        words = words.where(~known.has(F.col("word")))
+    fixes = (
+        words.join(suggestions.select("word", "suggestion"), "word")
+        .groupBy(id_col)
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "suggestion"))).alias("_fixes"))
+    )
+    tokens, fix = F.col(tokens_col), F.col("_fixes")
+    hits = F.filter(tokens, lambda t: F.try_element_at(fix, t).isNotNull())
+    return (
+        df.join(fixes, id_col, "left")
+        .withColumn("corrected", F.when(fix.isNull(), tokens).otherwise(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(fix, t), t))))
+        .withColumn("corrections", F.when(fix.isNotNull(), hits))
+        .drop("_fixes")
     )
-    fixed = regrouped.select(
-        id_col,
-        F.transform("_p", lambda p: F.coalesce(p["suggestion"], p["word"])).alias("corrected"),
-        F.transform(F.filter("_p", lambda p: p["suggestion"].isNotNull()), lambda p: p["word"]).alias("_c"),
-    ).withColumn("corrections", F.when(F.size("_c") > 0, F.col("_c"))).drop("_c")
-    return df.join(fixed, id_col, "left")
 
 
 def cleaned_word_tokens(cleaned: DataFrame, cleaned_col: str = "cleaned") -> DataFrame:

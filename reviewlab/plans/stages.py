@@ -36,7 +36,7 @@ STAGES = (
 def label_reviews(job: ReviewJob, annotators: dict, store: str | None = None, names=ann.DEFAULT_ANNOTATORS,
                   max_rounds: int = 10) -> DataFrame:
     """Label pending train cells in rounds (resuming from ``store``) and return every cell."""
-    store = store or job.store.fresh_path("labelling")
+    store = store or job.store.path("labelling")
 
     def report(r, missing):
         log.info("labelling round %d: missing cells per annotator %s", r, missing)
@@ -116,7 +116,7 @@ def run_all_stages(spark: SparkSession, tables_dir: str, annotators: dict, names
 
     def label():
         cells = job.store.write(label_reviews(job, annotators, store, names, max_rounds), "labelling")
-        job.extra_log = labelling.read_run_log(spark, store, max_rounds)
+        job.extra_log = labelling.read_run_log(spark, store)
         return cells.count()
 
     def reconcile():

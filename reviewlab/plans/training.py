@@ -8,13 +8,15 @@ fold loops and the scoring read that one copy.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.functions import text as tx
-from reviewlab.functions.lexicon import literal_map
+from reviewlab.functions.lexicon import word_set
 from reviewlab.operators import evaluation as ev
 from reviewlab.operators import features as fx
 from reviewlab.operators import normalise as nz
@@ -88,14 +90,14 @@ def _docs(job: ReviewJob) -> DataFrame:
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary term counts per review, vocabulary fitted on the labelled rows."""
     job = ReviewJob(spark, tables_dir)
-    return fx.term_counts(_docs(job), _vocab(job))
+    return fx.term_counts(_docs(job), _vocab(job)).drop("idf")
 
 
 def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smoothed TF-IDF weights per review and term, each review scaled to unit length."""
     job = ReviewJob(spark, tables_dir)
     vocab = _vocab(job)
-    return fx.tfidf_weights(fx.term_counts(_docs(job), vocab), vocab)
+    return fx.tfidf_weights(fx.term_counts(_docs(job), vocab))
 
 
 def lsa_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +106,9 @@ def lsa_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ReviewClassifier.fit("lsa_lr", fit_rows(job))
     k = int(model.meta["k"])
     docs = _docs(job)
-    weights = fx.tfidf_weights(fx.term_counts(docs, model.vocab), model.vocab)
-    return fx.lsa_projection(weights, model.components, docs.select("review_id"), k)
+    weights = fx.tfidf_weights(fx.term_counts(docs, model.vocab))
+    found = fx.lsa_arrays(weights, model.components, docs, k)
+    return found.select("review_id", F.posexplode("lsa").alias("component", "value"))
 
 
 def sentence_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,9 +320,9 @@ def lexicon_rule_predictions(job: ReviewJob) -> DataFrame:
     """A rule baseline: 0.0 when the cleaned text holds a token with a negative valence word
     score, else 1.0 (labelled rows with target 0 or 1)."""
     negative = sorted(t for t, s in job.lex.valence.words if s < 0)
-    neg = literal_map([(t, True) for t in negative], "string", "boolean")
+    neg = word_set(negative)
     toks = tx.space_tokens(nz.clean(F.col("text"), job.lex))
-    hit = F.exists(F.coalesce(toks, F.array().cast("array<string>")), lambda t: F.try_element_at(neg, t).isNotNull())
+    hit = F.exists(F.coalesce(toks, F.array().cast("array<string>")), neg.has)
     return job.fit_labels.select("review_id", "target", F.when(hit, 0.0).otherwise(1.0).alias("prediction"))
 
 
@@ -335,23 +338,31 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.confusion_matrix(lexicon_rule_predictions(job))
 
 
-def oof_predictions(job: ReviewJob, kind: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Each fit row predicted by a model (and feature stages) fitted without its fold."""
+def oof_predictions(job: ReviewJob, kinds: tuple[str, ...], k: int = 5, seed: int = 42) -> dict[str, DataFrame]:
+    """Each fit row predicted by models (and feature stages) fitted without its fold, by model kind.
+
+    Folds are fitted side by side, as their many short jobs leave executors idle; the models
+    of one fold share its vocabulary and singular vectors.
+    """
     fit = fit_rows(job)
-    folds = cut_lineage(ev.stratified_folds(fit.select("review_id", "target"), k, seed))
-    with_fold = fit.join(folds.select("review_id", "fold"), "review_id")
-    parts = []
-    for f in range(k):
-        model = ReviewClassifier.fit(kind, with_fold.where(F.col("fold") != f))
+    folds = ev.stratified_folds(fit.select("review_id", "target"), k, seed)
+    with_fold = cut_lineage(fit.join(folds.select("review_id", "fold"), "review_id"))
+
+    def one(f: int) -> list[DataFrame]:
+        shared: dict = {}
         held = with_fold.where(F.col("fold") == f)
-        parts.append(model.transform(held).select("review_id", "fold", "target", "prediction"))
-    return reduce(DataFrame.unionByName, parts)
+        models = [ReviewClassifier.fit(kind, with_fold.where(F.col("fold") != f), shared) for kind in kinds]
+        return [cut_lineage(m.transform(held).select("review_id", "fold", "target", "prediction")) for m in models]
+
+    with ThreadPoolExecutor(k) as pool:
+        parts = list(pool.map(inheritable_thread_target(job.spark)(one), range(k)))
+    return {kind: reduce(DataFrame.unionByName, found) for kind, found in zip(kinds, zip(*parts))}
 
 
 def out_of_fold_predictions(spark: SparkSession, tables_dir: str, model: str = "tfidf_lr") -> DataFrame:
     """Cross-validated predictions of one model; the model is then refitted on all rows."""
     job = ReviewJob(spark, tables_dir)
-    oof = job.store.write(oof_predictions(job, model), f"oof/{model}")
+    oof = job.store.write(oof_predictions(job, (model,))[model], f"oof/{model}")
     ReviewClassifier.fit(model, fit_rows(job)).save(model_path(job, model))
     return oof
 
@@ -360,10 +371,8 @@ def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold reports for six models and a hold-out report for the neural model."""
     job = ReviewJob(spark, tables_dir)
     reports = []
-    for kind in MODEL_KINDS:
-        if kind == "bert_clf_loaded":
-            continue
-        rep = ev.classification_report(oof_predictions(job, kind))
+    for kind, found in oof_predictions(job, tuple(k for k in MODEL_KINDS if k != "bert_clf_loaded")).items():
+        rep = ev.classification_report(found)
         reports.append(rep.select(F.lit(kind).alias("model"), F.lit("cv5").alias("protocol"), "*"))
     fit = fit_rows(job)
     splits = ev.stratified_holdout(fit.select("review_id", "target"))

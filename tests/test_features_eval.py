@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reviewlab.operators import corpus
@@ -17,7 +18,7 @@ def test_scaler_population_deviation(spark):
 def test_tfidf_example(spark):
     docs = spark.createDataFrame([(1, ["aa", "bb"]), (2, ["aa", "cc", "cc"])], "review_id long, terms array<string>")
     vocab = fx.fit_vocabulary(docs)
-    w = {(r["review_id"], r["term"]): r["weight"] for r in fx.tfidf_weights(fx.term_counts(docs, vocab), vocab).collect()}
+    w = {(r["review_id"], r["term"]): r["weight"] for r in fx.tfidf_weights(fx.term_counts(docs, vocab)).collect()}
     assert np.isclose(w[(1, "aa")], 0.579739, atol=1e-6) and np.isclose(w[(1, "bb")], 0.814802, atol=1e-6)
     assert np.isclose(w[(2, "aa")], 0.335176, atol=1e-6) and np.isclose(w[(2, "cc")], 0.942156, atol=1e-6)
     assert (1, "cc") not in w
@@ -76,3 +77,24 @@ def test_table_profile_types(spark):
     df = spark.createDataFrame([(1, "a", None, [1.0])], "id long, t string, n int, v array<float>")
     prof = [(r["column_name"], r["data_type"], r["non_null"], r["rows"]) for r in corpus.table_profile(df).orderBy("position").collect()]
     assert prof == [("id", "long", 1, 1), ("t", "string", 1, 1), ("n", "int", 0, 1), ("v", "array<float>", 1, 1)]
+
+
+def test_singular_directions_match_numpy(spark):
+    """Full rank, and a matrix of rank 2 whose other directions are noise."""
+    r = np.random.default_rng(1)
+    for rank in (5, 2):
+        x = r.random((12, rank)) @ r.random((rank, 5))
+        rows = spark.createDataFrame([(Vectors.dense(row),) for row in x], ["v"])
+        got = fx.fit_lsa(rows, "v", 5)
+        want = np.linalg.svd(x)[2][:rank].T
+        assert got.shape == (5, rank)
+        assert np.allclose(np.abs(got), np.abs(want), atol=1e-6)
+        assert all(column[np.abs(column).argmax()] > 0 for column in got.T)
+
+
+def test_projection_sums_weighted_loadings(spark):
+    loads = np.array([[1.0, -2.0], [0.5, 4.0]])
+    weights = spark.createDataFrame([(1, 0, 0.6), (1, 1, 0.8), (2, 1, 1.0)], "review_id long, term_index int, weight double")
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "review_id long")
+    got = {r.review_id: r.lsa for r in fx.lsa_arrays(weights, fx.components_table(spark, loads), ids, 2).collect()}
+    assert np.allclose(got[1], [1.0, 2.0]) and np.allclose(got[2], [0.5, 4.0]) and got[3] == [0.0, 0.0]

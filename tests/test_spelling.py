@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reviewlab.functions.lexicon import Lookup, word_set
 from reviewlab.operators import spelling
 
 
@@ -73,12 +74,14 @@ def test_correct_tokens_keeps_protected_and_short(spark):
     assert out[3]["corrected"] is None and out[3]["corrections"] is None
 
 
-def test_join_path_matches_literal_path(spark, monkeypatch):
+def test_known_words_are_never_corrected(spark):
     sugg = spark.createDataFrame([("teh", "the"), ("wsa", "was")], "word string, suggestion string")
-    df = spark.createDataFrame([(1, "teh wsa x teh"), (2, "ok"), (3, None)], "id long, t string").withColumn(
-        "toks", F.split("t", " ")
-    )
-    literal = {r["id"]: (r["corrected"], r["corrections"]) for r in spelling.correct_tokens(df, "id", "toks", sugg).collect()}
-    monkeypatch.setattr(spelling, "MAX_SUGGESTION_LITERAL", 0)
-    joined = {r["id"]: (r["corrected"], r["corrections"]) for r in spelling.correct_tokens(df, "id", "toks", sugg).collect()}
-    assert literal == joined
+    df = spark.createDataFrame([(1, "teh wsa x teh"), (2, "ok")], "id long, t string").withColumn("toks", F.split("t", " "))
+    out = {r["id"]: (r["corrected"], r["corrections"]) for r in spelling.correct_tokens(df, "id", "toks", sugg, word_set(["wsa"])).collect()}
+    assert out == {1: (["the", "wsa", "x", "the"], ["teh", "teh"]), 2: (["ok"], None)}
+
+
+def test_lookup_in_a_long_lexicon(spark):
+    lexicon = Lookup(((f"wörd{k}", k) for k in range(100_000)), "int")
+    found = spark.range(99_990, 100_010).select(lexicon.get(F.concat(F.lit("wörd"), F.col("id").cast("string"))).alias("v"), lexicon.has(F.lit(None).cast("string")).alias("none"))
+    assert [(r.v, r.none) for r in found.collect()] == [(k if k < 100_000 else None, False) for k in range(99_990, 100_010)]
