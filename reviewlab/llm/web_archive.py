@@ -201,5 +201,6 @@ def archive_pages(
     alone = rows.where(~maybe).withColumn("original", F.lit(None).cast("long"))
     met = rows.where(maybe).join(shared, "digest", "left").select("id", "url", "html", "digest", F.when(~F.col("id").eqNullSafe(F.col("original")), F.col("original")).alias("original"))
     archives = written(alone.unionByName(met).mapInArrow(_write(folder, captured_at), "archive string"), "archive-list")
-    captures = archives.repartition("archive").mapInArrow(_read(folder), _CAPTURE)
+    # The list of archives is tiny; a stated number keeps Spark from reading them all in one task.
+    captures = written(archives.repartition(max(1, archives.count()), "archive").mapInArrow(_read(folder), _CAPTURE), "capture-runs")
     return captures.repartitionByRange("url_key", "captured_at", "page_id", "archive", "offset").mapInArrow(_merge, _CAPTURE)
