@@ -22,7 +22,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -31,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.operators import features as fx
+from reviewlab.operators.neural import fit_network
 from reviewlab.sources.store import cut_lineage
 
 MODEL_KINDS = ("dummy", "bow_lr", "tfidf_lr", "tfidf_svd_lgbm", "lsa_lr", "bert_ls", "bert_clf_loaded")
@@ -122,10 +122,12 @@ class ReviewClassifier:
                 F.when(F.col("target") == 0, F.lit(n / (2.0 * counts.get(0, 1)))).otherwise(F.lit(n / (2.0 * counts.get(1, 1)))),
             )
         weighted = cut_lineage(weighted.select("review_id", "features", "label", "weight"))
-        clf = model._classifier(n)
         if _classifier_name(kind) == "mlp":
-            clf.setInitialWeights(_prior_initial_weights(int(model.meta["vector_dim"]), counts, n))
-        fitted = clf.fit(weighted)
+            dim = int(model.meta["vector_dim"])
+            initial = _prior_initial_weights(dim, counts, n)
+            fitted = fit_network(weighted, initial, dim, MLP_HIDDEN, MLP_EPOCHS, MLP_BATCH, MLP_RATE)
+        else:
+            fitted = model._classifier(n).fit(weighted)
         model.pipeline = PipelineModel(stages=stages + [fitted])
         return model
 
@@ -136,12 +138,6 @@ class ReviewClassifier:
                 featuresCol="features", labelCol="label", weightCol="weight", maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH,
                 stepSize=GBT_RATE, seed=SEED, checkpointInterval=10,
             )
-        if name == "mlp":
-            dim = int(self.meta.get("vector_dim", 32))
-            return MultilayerPerceptronClassifier(
-                featuresCol="features", labelCol="label", layers=[dim, MLP_HIDDEN, 2], maxIter=MLP_EPOCHS,
-                blockSize=MLP_BATCH, stepSize=MLP_RATE, solver="gd", seed=SEED,
-            )
         return LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / (LR_C * n),
             elasticNetParam=0.0, standardization=False, maxIter=LR_MAX_ITER, fitIntercept=True,

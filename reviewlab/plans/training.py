@@ -1,8 +1,8 @@
 """Feature, training, evaluation and scoring jobs over a folder of input tables.
 
 The per-review model inputs (processed text, full and light numeric features, averaged token
-vector, target) are computed once per job and checkpointed; all seven classifiers, the
-fold loops and the scoring read that one copy.
+vector, target) are computed once per job and checkpointed; a job that fits one model computes
+only what that model reads.
 """
 
 from __future__ import annotations
@@ -26,38 +26,53 @@ from reviewlab.sources.store import cut_lineage, write_csv
 from reviewlab.streaming import upserts
 
 
-def inputs_for(job: ReviewJob, reviews: DataFrame, suggestions: DataFrame | None = None) -> DataFrame:
+#: Which inputs a model reads: "full" has normalised text and its features, "light" has the
+#: features of lightly cleaned text and its averaged token vector.
+BOTH = ("full", "light")
+
+
+def parts_of(kind: str) -> tuple[str, ...]:
+    return ("light",) if kind in ("bert_ls", "bert_clf_loaded") else ("full",)
+
+
+def inputs_for(job: ReviewJob, reviews: DataFrame, suggestions: DataFrame | None = None, parts: tuple[str, ...] = BOTH) -> DataFrame:
     """Model inputs of any (review_id, text, dataset) frame: processed text, numeric features
     (full and light mode), the light text and its averaged token vector (zeros when none)."""
-    norm = nz.normalise_frame(
-        reviews.select("review_id", "dataset", "text"), job.lex, suggestions=suggestions, protected=job.protected
-    ).select("review_id", "dataset", "text", "final_text")
-    full = nz.feature_columns(norm, job.lex)
-    light = nz.feature_columns(reviews.select("review_id", "text"), job.lex, light=True).select(
-        "review_id",
-        F.col("processed_text").alias("bert_text"),
-        *[F.col(c).alias(f"light_{c}") for c in fx.NUMERIC],
-    )
-    tv = fx.TokenVectors(job.t.token_vectors)
-    vec = tv.with_mean_vectors(light, "bert_text").withColumn(
-        "vector", F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), tv.dim))
-    )
-    return full.join(vec, "review_id")
+    found = []
+    if "full" in parts:
+        norm = nz.normalise_frame(
+            reviews.select("review_id", "dataset", "text"), job.lex, suggestions=suggestions, protected=job.protected
+        ).select("review_id", "dataset", "text", "final_text")
+        found.append(nz.feature_columns(norm, job.lex))
+    if "light" in parts:
+        light = nz.feature_columns(reviews.select("review_id", "text"), job.lex, light=True).select(
+            "review_id",
+            F.col("processed_text").alias("bert_text"),
+            *[F.col(c).alias(f"light_{c}") for c in fx.NUMERIC],
+        )
+        tv = fx.TokenVectors(job.t.token_vectors)
+        found.append(
+            tv.with_mean_vectors(light, "bert_text").withColumn(
+                "vector", F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), tv.dim))
+            )
+        )
+    return reduce(lambda a, b: a.join(b, "review_id"), found)
 
 
-def model_inputs(job: ReviewJob) -> DataFrame:
+def model_inputs(job: ReviewJob, parts: tuple[str, ...] = BOTH) -> DataFrame:
     """Model inputs of every current review with its final target (null when unlabelled)."""
-    cached = getattr(job, "_model_inputs", None)
-    if cached is not None:
-        return cached
-    labels = job.labels.select("review_id", "target")
-    out = inputs_for(job, job.current, job.suggestions).join(labels, "review_id", "left")
-    job._model_inputs = cut_lineage(out)
-    return job._model_inputs
+    made = job.__dict__.setdefault("_model_inputs", {})
+    if BOTH in made:
+        return made[BOTH]
+    if parts not in made:
+        labels = job.labels.select("review_id", "target")
+        suggestions = job.suggestions if "full" in parts else None
+        made[parts] = cut_lineage(inputs_for(job, job.current, suggestions, parts).join(labels, "review_id", "left"))
+    return made[parts]
 
 
-def fit_rows(job: ReviewJob) -> DataFrame:
-    return model_inputs(job).where(F.col("target").isin(0, 1))
+def fit_rows(job: ReviewJob, parts: tuple[str, ...] = BOTH) -> DataFrame:
+    return model_inputs(job, parts).where(F.col("target").isin(0, 1))
 
 
 def model_path(job: ReviewJob, kind: str) -> str:
@@ -74,17 +89,17 @@ def _predictions(model: ReviewClassifier, df: DataFrame) -> DataFrame:
 def standard_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five numeric features centred and scaled with statistics of the labelled rows."""
     job = ReviewJob(spark, tables_dir)
-    stats = fx.scaler_stats(fit_rows(job))
-    return model_inputs(job).select("review_id", *fx.scale_columns(model_inputs(job), stats))
+    inputs = model_inputs(job, ("full",))
+    return inputs.select("review_id", *fx.scale_columns(inputs, fx.scaler_stats(fit_rows(job, ("full",)))))
 
 
 def _vocab(job: ReviewJob) -> DataFrame:
-    fit_terms = fit_rows(job).select("review_id", fx.terms(F.col("processed_text")).alias("terms"))
+    fit_terms = fit_rows(job, ("full",)).select("review_id", fx.terms(F.col("processed_text")).alias("terms"))
     return cut_lineage(fx.fit_vocabulary(fit_terms))
 
 
 def _docs(job: ReviewJob) -> DataFrame:
-    return model_inputs(job).select("review_id", fx.terms(F.col("processed_text")).alias("terms"))
+    return model_inputs(job, ("full",)).select("review_id", fx.terms(F.col("processed_text")).alias("terms"))
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +118,7 @@ def tfidf_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lsa_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF rows projected on the top 100 singular directions of the labelled rows."""
     job = ReviewJob(spark, tables_dir)
-    model = ReviewClassifier.fit("lsa_lr", fit_rows(job))
+    model = ReviewClassifier.fit("lsa_lr", fit_rows(job, ("full",)))
     k = int(model.meta["k"])
     docs = _docs(job)
     weights = fx.tfidf_weights(fx.term_counts(docs, model.vocab))
@@ -157,9 +172,10 @@ def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_and_predict(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     job = ReviewJob(spark, tables_dir)
-    model = ReviewClassifier.fit(kind, fit_rows(job))
+    parts = parts_of(kind)
+    model = ReviewClassifier.fit(kind, fit_rows(job, parts))
     model.save(model_path(job, kind))
-    return _predictions(model, model_inputs(job))
+    return _predictions(model, model_inputs(job, parts))
 
 
 def bow_lr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +360,7 @@ def oof_predictions(job: ReviewJob, kinds: tuple[str, ...], k: int = 5, seed: in
     Folds are fitted side by side, as their many short jobs leave executors idle; the models
     of one fold share its vocabulary and singular vectors.
     """
-    fit = fit_rows(job)
+    fit = fit_rows(job, BOTH if len({parts_of(kind) for kind in kinds}) > 1 else parts_of(kinds[0]))
     folds = ev.stratified_folds(fit.select("review_id", "target"), k, seed)
     with_fold = cut_lineage(fit.join(folds.select("review_id", "fold"), "review_id"))
 
@@ -363,7 +379,7 @@ def out_of_fold_predictions(spark: SparkSession, tables_dir: str, model: str = "
     """Cross-validated predictions of one model; the model is then refitted on all rows."""
     job = ReviewJob(spark, tables_dir)
     oof = job.store.write(oof_predictions(job, (model,))[model], f"oof/{model}")
-    ReviewClassifier.fit(model, fit_rows(job)).save(model_path(job, model))
+    ReviewClassifier.fit(model, fit_rows(job, parts_of(model))).save(model_path(job, model))
     return oof
 
 
@@ -393,8 +409,8 @@ def _stream_source(tables_dir: str, name: str) -> str:
 
 
 def _stream_dirs(job: ReviewJob, name: str) -> tuple[str, str]:
-    run = job.store.fresh_path(name)
-    return os.path.join(run, "table"), os.path.join(run, "checkpoint")
+    """The stream's table and checkpoint: the same ones on every call, so a stopped stream goes on."""
+    return job.store.path(f"streams/{name}/table"), job.store.path(f"streams/{name}/checkpoint")
 
 
 def review_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,7 +438,7 @@ def stream_score_reviews(spark: SparkSession, tables_dir: str, model: str = "tfi
     loaded = ReviewClassifier.load(path)
 
     def score_batch(batch: DataFrame) -> DataFrame:
-        return loaded.transform(inputs_for(job, batch)).select("review_id", "prediction")
+        return loaded.transform(inputs_for(job, batch, parts=parts_of(model))).select("review_id", "prediction")
 
-    table, checkpoint = _stream_dirs(job, "score_stream")
+    table, checkpoint = _stream_dirs(job, f"scores_{model}")
     return upserts.stream_score_reviews(spark, _stream_source(tables_dir, "reviews"), score_batch, table, checkpoint)

@@ -1,10 +1,13 @@
 import os
 
+import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reviewlab.operators import evaluation as ev
 from reviewlab.operators.features import NUMERIC
 from reviewlab.operators.models import ReviewClassifier
+from reviewlab.operators.neural import fit_network, gradient, split_weights
 
 
 def _inputs(spark):
@@ -47,3 +50,27 @@ def test_models_beat_majority_and_survive_a_round_trip(spark, tmp_path):
 def test_majority_ties_go_to_the_smaller_label(spark):
     data = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0)], "review_id long, target int")
     assert ReviewClassifier.fit("dummy", data).meta["majority"] == 0.0
+
+
+def test_network_learns_in_mini_batches_whatever_the_partitioning(spark):
+    # made-up, separable vectors; the rate is high so that a few passes are enough
+    r = np.random.default_rng(5)
+    rows = [(k, Vectors.dense([3.0 * (k % 3 > 0) - 1.5 + r.normal(0, 0.2), r.normal()]), float(k % 3 > 0)) for k in range(600)]
+    data = spark.createDataFrame(rows, ["review_id", "features", "label"])
+    start = r.normal(0, 0.1, 2 * 4 + 4 + 4 * 2 + 2)
+    found = [fit_network(data.repartition(n), start, dim=2, hidden=4, passes=5, batch=8, rate=0.05, buckets=4) for n in (1, 7)]
+    assert (found[0].weights.toArray() == found[1].weights.toArray()).all()
+    assert found[0].transform(data).where("prediction != label").count() == 0
+
+
+def test_gradient_matches_finite_differences():
+    r = np.random.default_rng(2)
+    w, x, y = r.normal(size=3 * 4 + 4 + 4 * 2 + 2), r.normal(size=(5, 3)), np.array([0, 1, 1, 0, 1])
+
+    def loss(w):
+        a, b, c, d = split_weights(w, 3, 4)
+        out = 1 / (1 + np.exp(-(x @ a + b))) @ c + d
+        return np.mean(np.log(np.exp(out).sum(axis=1)) - out[np.arange(5), y])
+
+    steps = np.eye(w.size) * 1e-6
+    assert np.allclose(gradient(w, x, y, 4), [(loss(w + s) - loss(w - s)) / 2e-6 for s in steps], atol=1e-6)
