@@ -2,9 +2,11 @@
 
 Plan: one pass turns every text into its set of word shingles and a SuperMinHash signature,
 whose bands are hashed to keys. Texts that share a key fall into one candidate cluster.
-Inside clusters, the sizes of all intersections are counted exactly in blocks of bounded
-size, and only a spanning forest of the links leaves a task. Equal sets are one node from the
-start, so a group of exact copies costs as much as one text, whatever its size.
+Inside clusters, the sizes of intersections are counted exactly in blocks of bounded size, and
+only a spanning forest of the links leaves a task. A large cluster first compares its blocks
+with one of them, which joins a group of near copies at a cost linear in its size; only texts
+that are then still apart meet all blocks. Equal sets are one node from the start, so a group
+of exact copies costs as much as one text, whatever its size.
 
 Bands of 6 values, 48 of them, miss a pair at similarity 0.8 once in about 2 million, and a
 more similar pair less often.
@@ -124,7 +126,25 @@ def spanning_forest(linked: np.ndarray, nodes: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"a": nodes[moved], "b": nodes[root[moved]]})
 
 
-def _groups(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rooms for the pairs of a cluster that its first block has neither compared nor joined.
+
+    Texts in the cluster's largest group are linked already. Each other text meets all blocks, so
+    every pair that could still join two groups shares a room.
+    """
+    members = members.where("blocks > 2 and block > 0").join(groups.select("node", F.col("component").alias("linked")), "node", "left")
+    members = members.withColumn("linked", F.coalesce("linked", "node"))
+    sizes = members.groupBy("component", "linked").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("component").agg(F.max(F.struct("n", "linked"))["linked"].alias("largest"), (F.sum("n") - F.max("n")).alias("others"))
+    largest = largest.where("others > 0").withColumn("turns", F.ceil(F.col("others") / BLOCK))
+    members = members.join(largest, "component").withColumn("turn", F.pmod(F.xxhash64("node", F.lit(1)), "turns"))
+    as_member = F.expr("transform(sequence(0L, turns - 1L), t -> block * turns + t)")
+    as_other = F.expr("transform(sequence(1L, blocks - 1L), b -> b * turns + turn)")
+    rooms = F.when(F.col("linked") == F.col("largest"), as_member).otherwise(F.array_union(as_member, as_other))
+    return written(members.select("row", "node", "component", rooms.alias("rooms")), "apart")
+
+
+def _groups(docs: DataFrame,id_col: str, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their sketches (columns ``c0, c1, ...``), and ``node, least``: the first row of each set's group."""
     columns = [f"c{k}" for k in range(len(docs.columns))]
     rows = docs.toDF(*columns).select(F.monotonically_increasing_id().alias("row"), "*")
@@ -142,11 +162,20 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, words: int, percent: in
     near = near.join(rooms, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     one = sketch.select("row", "node").join(near, "node").groupBy("node", "component", "block", "blocks").agg(F.min("row").alias("row"))
     one = written(one, "clusters")
-    sets = sketch.select("row", F.col(text).alias("text")).where(may_hold(one, "row")("row")).join(one, "row").drop("row")
-    sets = map_texts(sets, "text", lambda: lambda texts: [binary_slices(*shingles(texts, words))], "shingles binary").drop("text")
-    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "node", "shingles")
-    groups = connected_components(pairs.groupBy("component", "i", "j").applyInPandas(_links(percent), "a long, b long"))
+
+    def compared(members: DataFrame) -> DataFrame:
+        """Links among the texts of each room; ``members`` lists the rooms of each text."""
+        texts = sketch.select("row", F.col(text).alias("text")).where(may_hold(members, "row")("row")).join(members, "row").drop("row")
+        sets = map_texts(texts, "text", lambda: lambda texts: [binary_slices(*shingles(texts, words))], "shingles binary").drop("text")
+        sets = sets.select("component", F.explode("rooms").alias("room"), "node", "shingles")
+        return written(sets.groupBy("component", "room").applyInPandas(_links(percent), "a long, b long"), "links")
+
+    hubs = F.when(F.expr("block = 0 and blocks > 1"), F.expr("sequence(1L, blocks - 1L)")).otherwise(F.array(F.col("block").cast("long")))
+    links = compared(one.select("row", "node", "component", hubs.alias("rooms")))
+    groups = connected_components(links)
+    apart = _still_apart(one, groups)
+    if not apart.isEmpty():
+        groups = connected_components(links.unionAll(compared(apart)))
 
     order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("id"), "row")
     nodes = sketch.where("node is not null").select("node", order.alias("own")).groupBy("node").agg(F.min("own").alias("least"))

@@ -56,7 +56,7 @@ def shingle_set(text, size):
     return {tuple(words[k : k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def test_near_duplicates_equal_brute_force(docs):
+def assert_groups_equal_brute_force(docs):
     rows = [(r.id, r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, words=4).collect()]
     texts = [(r.doc_id, shingle_set(r.text, 4)) for r in docs.collect()]
     group = list(range(len(texts)))
@@ -72,6 +72,20 @@ def test_near_duplicates_equal_brute_force(docs):
     assert Counter(rows) == Counter(want)
 
 
+def test_near_duplicates_equal_brute_force(docs):
+    assert_groups_equal_brute_force(docs)
+
+
+def test_clusters_of_many_blocks_equal_brute_force(spark, monkeypatch):
+    """Texts that drift apart step by step: some steps link, others only come close."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    words, rows, at = made_text(11, 900).split(), [], 0
+    for k, step in enumerate([3, 5, 8, 14, 4, 17, 9, 2, 16, 6] * 4):
+        at += step
+        rows.append((1000 - k, " ".join(words[at : at + 120])))
+    assert_groups_equal_brute_force(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_one_row_of_each_group_stays(docs):
     kept = near_duplicates.drop_near_duplicates(docs, words=4)
     assert kept.columns == docs.columns
