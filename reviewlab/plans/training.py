@@ -20,7 +20,9 @@ from reviewlab.functions.lexicon import word_set
 from reviewlab.operators import evaluation as ev
 from reviewlab.operators import features as fx
 from reviewlab.operators import normalise as nz
+from reviewlab.operators.annotations import adjudicated_labels
 from reviewlab.operators.models import MODEL_KINDS, ReviewClassifier
+from reviewlab.operators.monitoring import audit_queue
 from reviewlab.plans.context import ReviewJob
 from reviewlab.sources.store import cut_lineage, write_csv
 from reviewlab.streaming import upserts
@@ -368,7 +370,7 @@ def oof_predictions(job: ReviewJob, kinds: tuple[str, ...], k: int = 5, seed: in
         shared: dict = {}
         held = with_fold.where(F.col("fold") == f)
         models = [ReviewClassifier.fit(kind, with_fold.where(F.col("fold") != f), shared) for kind in kinds]
-        return [cut_lineage(m.transform(held).select("review_id", "fold", "target", "prediction")) for m in models]
+        return [cut_lineage(m.transform(held).select("review_id", "fold", "target", "prediction", "probability_1")) for m in models]
 
     with ThreadPoolExecutor(k) as pool:
         parts = list(pool.map(inheritable_thread_target(job.spark)(one), range(k)))
@@ -378,11 +380,18 @@ def oof_predictions(job: ReviewJob, kinds: tuple[str, ...], k: int = 5, seed: in
 def out_of_fold_predictions(spark: SparkSession, tables_dir: str, model: str = "tfidf_lr") -> DataFrame:
     """Cross-validated predictions of one model; the model is then refitted on all rows."""
     job = ReviewJob(spark, tables_dir)
-    oof = job.store.write(oof_predictions(job, (model,))[model], f"oof/{model}")
+    oof = job.store.write(oof_predictions(job, (model,))[model].drop("probability_1"), f"oof/{model}")
     ReviewClassifier.fit(model, fit_rows(job, parts_of(model))).save(model_path(job, model))
     return oof
 
 
+def audit_labels(spark: SparkSession, tables_dir: str, model: str = "tfidf_lr") -> DataFrame:
+    """Which labels does a model contradict that never saw them? Most confident first, for human review."""
+    job = ReviewJob(spark, tables_dir)
+    found = oof_predictions(job, (model,))[model]
+    return audit_queue(found, job.labels, adjudicated_labels(job.t.adjudications))
+
+
 def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold reports for six models and a hold-out report for the neural model."""
     job = ReviewJob(spark, tables_dir)

@@ -44,6 +44,15 @@ def test_rules_left_without_effect(spark):
     assert got == {1: (1, 1, 1), 2: (1, 0, 0), 3: (0, 0, 0), 4: (3, 3, 1)}
 
 
+def test_audit_queue_is_ordered_by_confidence(spark):
+    found = [(1, 1, 0.0, 0.2), (2, 0, 1.0, 0.9), (3, 1, 1.0, 0.99), (4, 0, 1.0, 0.8000000001), (5, 1, 0.0, 0.5)]
+    predictions = spark.createDataFrame(found, "review_id long, target int, prediction double, probability_1 double")
+    labels = spark.createDataFrame([(k, f"text {k}", 1) for k in range(1, 7)], "review_id long, text string, target int")
+    judged = spark.createDataFrame([(4,), (6,)], "review_id long")
+    got = [(r.queue_position, r.review_id, r.text, r.adjudicated) for r in monitoring.audit_queue(predictions, labels, judged).orderBy("queue_position").collect()]
+    assert got == [(1, 2, "text 2", False), (2, 1, "text 1", False), (3, 4, "text 4", True), (4, 5, "text 5", False)]
+
+
 def test_venue_summary(spark):
     reviews = spark.createDataFrame([(1, 7, 0.5), (2, 7, 0.0), (3, 8, -0.25)], "review_id long, venue_id long, sentiment double")
     labels = spark.createDataFrame([(1, 1), (2, None), (3, 0), (4, 1)], "review_id long, target int")
