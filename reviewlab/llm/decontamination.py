@@ -1,15 +1,16 @@
 """Find benchmark items in documents, also when their numbers, names or units were changed.
 
 Words are made canonical: numbers, units behind numbers and capitalised names inside a
-sentence become typed placeholders. Windows of eight canonical words are joined by hash with
-those of the benchmark; the benchmark side comes in blocks of bounded size, so documents are
-never shuffled. Windows that line up are then judged together: enough of the item must be
-there, and each changed slot value must be changed the same way throughout.
+sentence become typed placeholders. Short windows of words, plain and canonical, are looked up
+in those of the benchmark; the benchmark side comes in blocks of bounded size, so documents are
+never shuffled. Any shared window proposes an item, which is then aligned with the text around
+it: words may be changed, inserted or dropped, but enough of the item must be there in order,
+and each changed slot value must be changed the same way throughout.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,20 +74,52 @@ def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     after_number = np.concatenate([[False], number[:-1]])
     inside = np.concatenate([[False], (codes[:-1] & SENTENCE_END) == 0])
     canonical = np.where(((codes & CAPITAL) > 0) & inside, NAME, plain)
-    unit_codes = word_codes(pa.array(UNITS))[0] & _MASK
-    canonical = np.where(after_number & np.isin(plain, unit_codes), UNIT, canonical)
+    canonical = np.where(after_number & np.isin(plain, _UNIT_CODES), UNIT, canonical)
     return np.where(number, NUMBER, canonical), plain
 
 
-def windows(canonical: np.ndarray, size: int) -> np.ndarray:
-    h = np.zeros(max(0, canonical.size - size + 1), np.uint64)
+_UNIT_CODES = word_codes(pa.array(UNITS))[0] & _MASK
+
+
+def windows(words: np.ndarray, size: int) -> np.ndarray:
+    h = np.zeros(max(0, words.size - size + 1), np.uint64)
     for k in range(size):
-        h = h * np.uint64(0xD6E8FEB86659FD93) + canonical[k : k + h.size]
+        h = h * np.uint64(0xD6E8FEB86659FD93) + words[k : k + h.size]
     return mix(h)
 
 
+def slots_once(canonical: np.ndarray) -> np.ndarray:
+    """Places of all words but those that go on with a name, as a name may be one word or more."""
+    more = (canonical[1:] == NAME) & (canonical[:-1] == NAME)
+    return np.flatnonzero(np.concatenate([[True], ~more])[: canonical.size])
+
+
+class Windows:
+    """Hashes of all windows of one size, sorted, with their item and place."""
+
+    def __init__(self, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        h, item, at = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(h, kind="stable")
+        self.hashes, self.item, self.at = h[order], item[order], at[order]
+        bits = min(26, max(16, int(8 * h.size).bit_length()))
+        self.shift = np.uint64(64 - bits)
+        self.maybe = np.zeros(1 << bits, bool)
+        self.maybe[h >> self.shift] = True
+
+    def hits(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places in ``h`` that are known here, and where their entries start and end."""
+        hit = np.flatnonzero(self.maybe[h >> self.shift])
+        low, high = (np.searchsorted(self.hashes, h[hit], side=side) for side in ("left", "right"))
+        known = high > low
+        return hit[known], low[known], high[known]
+
+
 class BenchmarkIndex:
-    """Template windows of a block of benchmark items, sorted by hash."""
+    """Windows of a block of benchmark items, by their size and whether their words are canonical.
+
+    A window has half of a short item's words, so one is left whole wherever a single word was
+    changed, inserted or dropped. Items of fewer than five words are left out.
+    """
 
     def __init__(self, items: list[tuple[int, str]], least: float):
         self.least = least
@@ -96,15 +129,17 @@ class BenchmarkIndex:
         for (key, _), own in zip(items, np.split(codes, np.cumsum(counts)[:-1]) if items else []):
             if own.size >= SHORTEST:
                 canonical, plain = template(own)
-                size = min(WINDOW, plain.size)
-                h = windows(canonical, size)
-                parts[size].append((h, np.full(h.size, len(self.items)), np.arange(h.size)))
+                size = min(WINDOW, own.size // 2) if own.size >= SHORTEST else own.size
+                h = windows(plain, size)
+                parts[size, False].append((h, np.full(h.size, len(self.items)), np.arange(h.size)))
+                place = slots_once(canonical)
+                size = min(WINDOW, place.size // 2)
+                if own.size >= SHORTEST and size > 1:
+                    n = np.convolve(canonical[place] <= NAME, np.ones(size, int), "valid")
+                    some = np.flatnonzero((n > 0) & (n < size))  # placeholders alone say nothing
+                    parts[size, True].append((windows(canonical[place], size)[some], np.full(some.size, len(self.items)), place[some]))
                 self.items.append((key, canonical, plain))
-        self.by_size = {}
-        for size, found in parts.items():
-            h, item, at = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(h, kind="stable")
-            self.by_size[size] = h[order], item[order], at[order]
+        self.windows = {k: Windows(found) for k, found in parts.items()}
 
     def find(self, texts: pa.Array) -> list[list[tuple[int, float, int]]]:
         """Items found in each text: ``(item id, share of the item, changed slots)``."""
@@ -112,47 +147,110 @@ class BenchmarkIndex:
         ends = np.cumsum(counts)
         out: list[list[tuple[int, float, int]]] = [[] for _ in counts]
         if codes.size:
-            canonical, _ = template(codes)
-            hits = [np.flatnonzero(np.isin(windows(canonical, size), hashes)) for size, (hashes, _, _) in self.by_size.items()]
-            for k in np.unique(np.searchsorted(ends, np.concatenate([*hits, np.zeros(0, int)]), side="right")).astype(int):
-                out[k] = self.matches(codes[ends[k] - counts[k] : ends[k]])
+            words = template(codes)
+            for k, shifts in self._proposed(*words, ends).items():
+                start, end = ends[k] - counts[k], ends[k]
+                canonical, plain = (w[start:end] for w in words)
+                found = {}
+                for item, own in shifts.items():
+                    best = self._best(item, {s - start: n for s, n in own.items()}, canonical, plain)
+                    key = self.items[item][0]
+                    if best and best > found.get(key, (0.0, 0)):
+                        found[key] = best
+                out[k] = [(key, share, -changed) for key, (share, changed) in sorted(found.items(), key=lambda x: (x[0] is None, x[0]))]
+        return out
+
+    def _proposed(self, canonical: np.ndarray, plain: np.ndarray, ends: np.ndarray) -> dict[int, dict[int, Counter]]:
+        """By text and item: where the item would start, by each window they share, and how many say so."""
+        out: dict[int, dict[int, Counter]] = defaultdict(lambda: defaultdict(Counter))
+        places = np.arange(plain.size), slots_once(canonical)
+        words = plain, canonical[places[1]]
+        for (size, slots), known in self.windows.items():
+            hit, low, high = known.hits(windows(words[slots], size))
+            last, hit = places[slots][hit + size - 1], places[slots][hit]
+            text = np.searchsorted(ends, hit, side="right")
+            inside = last < ends[text]
+            hit, low, high, text = hit[inside], low[inside], high[inside], text[inside]
+            n = high - low
+            place = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            runs = np.stack([np.repeat(text, n), known.item[place], np.repeat(hit, n) - known.at[place]], axis=1)
+            for (k, item, shift), seen in zip(*(x.tolist() for x in np.unique(runs, axis=0, return_counts=True))):
+                out[k][item][shift] += seen
         return out
 
-    def matches(self, codes: np.ndarray) -> list[tuple[int, float, int]]:
-        """Items found in one text's words."""
-        canonical, plain = template(codes)
-        found: dict[int, tuple[float, int]] = {}
-        for size, (hashes, item, at) in self.by_size.items():
-            h = windows(canonical, size)
-            low, high = np.searchsorted(hashes, h), np.searchsorted(hashes, h, side="right")
-            hit = np.flatnonzero(high > low)
-            if not hit.size:
+    def _best(self, item: int, shifts: dict[int, int], canonical: np.ndarray, plain: np.ndarray) -> tuple[float, int] | None:
+        """Greatest share of the item at any of these places in a text, and minus its changed slots."""
+        _, own, own_plain = self.items[item]
+        n = own.size
+        if any(s >= 0 and np.array_equal(plain[s : s + n], own_plain) for s in shifts):
+            return 1.0, 0
+        slack, done, best = max(4, n // 2), [], None
+        for shift in sorted(shifts, key=lambda s: (-shifts[s], s)):
+            if any(abs(shift - s) <= slack // 2 for s in done):
                 continue
-            n = (high - low)[hit]
-            place = np.repeat(low[hit], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            runs = np.stack([item[place], np.repeat(hit, n) - at[place]], axis=1)
-            for (k, shift), seen in zip(*np.unique(runs, axis=0, return_counts=True)):
-                key, own, own_plain = self.items[k]
-                if seen < self.least * (own.size - size + 1):
-                    continue
-                a, b = max(0, -shift), min(own.size, plain.size - shift)
-                same = own[a:b] == canonical[a + shift : b + shift]
-                changed = self._changed(own[a:b][same], own_plain[a:b][same], plain[a + shift : b + shift][same])
-                share = float(same.sum() / own.size)
-                if changed is not None and share >= self.least and (share, -changed) > found.get(key, (0.0, 0)):
-                    found[key] = share, -changed
-        return [(key, share, -changed) for key, (share, changed) in sorted(found.items(), key=lambda x: (x[0] is None, x[0]))]
-
-    @staticmethod
-    def _changed(canonical: np.ndarray, item: np.ndarray, text: np.ndarray) -> int | None:
-        """Number of slot values that differ, or None if one value was changed in two ways or words are too few."""
-        slot = canonical <= NAME
-        if 2 * slot.sum() > slot.size:
-            return None
-        pairs = set(zip(item[slot].tolist(), text[slot].tolist()))
-        if len({a for a, _ in pairs}) < len(pairs):
-            return None
-        return sum(a != b for a, b in pairs)
+            done.append(shift)
+            a, b = max(0, shift - slack), shift + n + slack
+            straight = [s - a for s in shifts if abs(s - shift) <= slack]
+            pairs = aligned(own, own_plain, canonical[a:b], plain[a:b], straight)
+            found = judged(pairs, own, own_plain, canonical[a:b], plain[a:b])
+            if found and found[0] >= max(self.least * n, min(n - 1, WINDOW)):
+                best = max(best or (0.0, 0), (found[0] / n, -found[1]))
+        return best
+
+
+def aligned(item: np.ndarray, item_plain: np.ndarray, text: np.ndarray, text_plain: np.ndarray, straight: list[int]) -> list[tuple[int, int]]:
+    """Pairs of places, in order, that match the most words of an item with a text; equal words before equal slots.
+
+    Away from the shifts ``straight``, only words that match together with a neighbour count, as
+    single common words stand everywhere.
+    """
+    equal = item_plain[:, None] == text_plain
+    match = equal | ((item[:, None] == text) & (text <= NAME))
+    near = np.zeros_like(match)
+    near[1:, 1:] = match[:-1, :-1]
+    near[:-1, :-1] |= match[1:, 1:]
+    for s in straight:
+        at = np.arange(max(0, -s), min(item.size, text.size - s))
+        near[at, at + s] = True
+    worth = np.where(match & near, 1024 + equal, 0)
+    total = np.zeros((item.size + 1, text.size + 1), np.int64)
+    for k in range(item.size):
+        np.maximum(total[k, 1:], total[k, :-1] + worth[k], out=total[k + 1, 1:])
+        np.maximum.accumulate(total[k + 1], out=total[k + 1])
+    pairs, i, j = [], item.size, text.size
+    while i and j and total[i, j]:
+        if total[i, j] == total[i, j - 1]:
+            j -= 1
+        elif total[i, j] == total[i - 1, j]:
+            i -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs.append((i, j))
+    return pairs[::-1]
+
+
+def judged(pairs: list[tuple[int, int]], item: np.ndarray, item_plain: np.ndarray, text: np.ndarray, text_plain: np.ndarray) -> tuple[int, int] | None:
+    """How many of the item's words are there, and how many slot values differ.
+
+    None if one value was changed in two ways or most words are slots. Names behind a matched name
+    belong to the same slot: ``Anna`` may become ``Anna Maria``, and the other way round.
+    """
+    values: dict[int, list[tuple[frozenset[int], bool]]] = defaultdict(list)
+    there = slots = 0
+    for (i, j), (next_i, next_j) in zip(pairs, [*pairs[1:], (item.size, 0)]):
+        end_i, end_j = i + 1, j + 1
+        if item[i] <= NAME and text[j] == item[i]:
+            while item[i] == NAME and end_i < next_i and item[end_i] == NAME:
+                end_i += 1
+            while item[i] == NAME and end_j < next_j and text[end_j] == NAME:
+                end_j += 1
+            old, new = frozenset(item_plain[i:end_i].tolist()), frozenset(text_plain[j:end_j].tolist())
+            slots += end_i - i
+            values[int(item_plain[i])].append((new, old != new))
+        there += end_i - i
+    if 2 * slots > there or not all(frozenset.intersection(*(new for new, _ in found)) for found in values.values()):
+        return None
+    return there, sum(any(changed for _, changed in found) for found in values.values())
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
@@ -184,9 +282,10 @@ def find_benchmark_copies(
 ) -> DataFrame:
     """One row per document and benchmark item of which it holds at least the share ``least`` of the words, in order.
 
-    Returns ``id, item_id, share, changed_slots`` (0 for a verbatim copy). Null and empty
-    texts hold nothing, and items of fewer than five words are not looked for. Repeated rows
-    give repeated findings; repeated items give one.
+    At least eight words must be there, or all but one of a shorter item; items of fewer than five
+    words are not looked for. Returns ``id, item_id, share, changed_slots`` (0 for
+    a verbatim copy). Null and empty texts hold nothing. Repeated rows give repeated findings;
+    repeated items give one.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     found = None

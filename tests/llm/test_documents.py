@@ -9,12 +9,13 @@ import re
 from collections import Counter
 from math import log10
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from reviewlab.llm import language_model, near_duplicates, packing, secret_scan
-from reviewlab.llm.decontamination import drop_benchmark_copies, find_benchmark_copies
+from reviewlab.llm.decontamination import BenchmarkIndex, drop_benchmark_copies, find_benchmark_copies
 from reviewlab.llm.language_id import fit_language_codes, identify_languages
 from reviewlab.llm.token_counts import count_tokens
 
@@ -160,6 +161,28 @@ def test_benchmark_copies_verbatim_and_with_other_numbers(spark):
     assert drop_benchmark_copies(docs, bench.limit(0)).count() == len(rows)
 
 
+def found_in(texts, items):
+    """Per text: the items found in it, with the words that are there and the changed slots."""
+    index = BenchmarkIndex(list(enumerate(items)), 0.5)
+    return [{k: (round(share * len(items[k].split())), changed) for k, share, changed in found} for found in index.find(pa.array(texts))]
+
+
+def test_benchmark_copies_with_a_word_changed_inserted_or_dropped():
+    for n in (8, 9, 16, 22, 38):
+        words = [f"{w}{chr(97 + k // 16)}" for k, w in enumerate(WORDS * 3)][:n]
+        half = n // 2
+        texts = [words[:half] + ["other"] + words[half + 1 :], words[:half] + ["other"] + words[half:], words[:half] + words[half + 1 :], words[: half - 1]]
+        found = found_in([f"{made_text(3, 30)} {' '.join(t)} {made_text(4, 30)}" for t in texts], [" ".join(words)])
+        assert found == [{0: (n - 1, 0)}, {0: (n, 0)}, {0: (n - 1, 0)}, {}]
+
+
+def test_benchmark_copies_with_longer_and_shorter_names():
+    item = "On the way home Anna sells a goat to Boris while Anna keeps one cow and then Boris pays what Anna asks for."
+    longer = item.replace("Anna", "Clara Maria")
+    assert found_in([longer, item.replace("Boris", "Boris Lee")], [item]) == [{0: (23, 1)}] * 2
+    assert found_in([item], [longer]) == [{0: (26, 1)}]
+
+
 def test_secret_spans():
     """All credentials here are made up for the test."""
     part = lambda data: base64.urlsafe_b64encode(data).rstrip(b"=").decode()
