@@ -39,12 +39,13 @@ _STOPS = np.isin(np.arange(256), list(b".!?:"))
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A code per word of all texts in order, and the number of words of each text.
 
-    The code is a hash of the word in lower case without ASCII punctuation at its ends. Its
-    lowest three bits say whether it starts with a capital, ends a sentence or starts with a digit.
+    The code is a hash of the word in lower case without ASCII punctuation at its ends; a word of
+    nothing else keeps it, so that ``3 + 4`` differs from ``3 - 4``. Its lowest three bits say whether it starts with a capital, ends a sentence or starts with a digit.
     """
     data, offsets = text_bytes(texts)
     starts, ends = word_spans(data, offsets)
     counts = np.diff(np.searchsorted(starts, offsets))
+    whole = starts.copy(), ends.copy()
     stop = np.zeros(starts.size, bool)
     live = np.arange(starts.size)
     while live.size:
@@ -56,8 +57,9 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     while live.size:
         live = live[_PUNCTUATION[data[starts[live]]]]
         starts[live] += 1
-    codes = hash_spans(data, starts, ends) & _MASK
-    some = np.flatnonzero(ends > starts)
+    bare = ends == starts
+    codes = hash_spans(data, np.where(bare, whole[0], starts), np.where(bare, whole[1], ends)) & _MASK
+    some = np.flatnonzero(~bare)
     head, second = data[starts[some]], data[np.minimum(starts[some] + 1, data.size - 1)]
     capital = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     codes[some] |= capital * CAPITAL | ((head >= 48) & (head <= 57)) * DIGIT
@@ -118,7 +120,7 @@ class BenchmarkIndex:
     """Windows of a block of benchmark items, by their size and whether their words are canonical.
 
     A window has half of a short item's words, so one is left whole wherever a single word was
-    changed, inserted or dropped. Items of fewer than five words are left out.
+    changed, inserted or dropped. Items of fewer than five words are looked for as they are.
     """
 
     def __init__(self, items: list[tuple[int, str]], least: float):
@@ -127,7 +129,7 @@ class BenchmarkIndex:
         parts = defaultdict(list)
         codes, counts = word_codes(pa.array([text for _, text in items], pa.string()))
         for (key, _), own in zip(items, np.split(codes, np.cumsum(counts)[:-1]) if items else []):
-            if own.size >= SHORTEST:
+            if own.size:
                 canonical, plain = template(own)
                 size = min(WINDOW, own.size // 2) if own.size >= SHORTEST else own.size
                 h = windows(plain, size)
@@ -184,6 +186,8 @@ class BenchmarkIndex:
         n = own.size
         if any(s >= 0 and np.array_equal(plain[s : s + n], own_plain) for s in shifts):
             return 1.0, 0
+        if n < SHORTEST:
+            return None
         slack, done, best = max(4, n // 2), [], None
         for shift in sorted(shifts, key=lambda s: (-shifts[s], s)):
             if any(abs(shift - s) <= slack // 2 for s in done):
@@ -232,11 +236,11 @@ def aligned(item: np.ndarray, item_plain: np.ndarray, text: np.ndarray, text_pla
 def judged(pairs: list[tuple[int, int]], item: np.ndarray, item_plain: np.ndarray, text: np.ndarray, text_plain: np.ndarray) -> tuple[int, int] | None:
     """How many of the item's words are there, and how many slot values differ.
 
-    None if one value was changed in two ways or most words are slots. Names behind a matched name
+    None if one value was changed in two ways or most words differ. Names behind a matched name
     belong to the same slot: ``Anna`` may become ``Anna Maria``, and the other way round.
     """
     values: dict[int, list[tuple[frozenset[int], bool]]] = defaultdict(list)
-    there = slots = 0
+    there = differing = 0
     for (i, j), (next_i, next_j) in zip(pairs, [*pairs[1:], (item.size, 0)]):
         end_i, end_j = i + 1, j + 1
         if item[i] <= NAME and text[j] == item[i]:
@@ -245,10 +249,10 @@ def judged(pairs: list[tuple[int, int]], item: np.ndarray, item_plain: np.ndarra
             while item[i] == NAME and end_j < next_j and text[end_j] == NAME:
                 end_j += 1
             old, new = frozenset(item_plain[i:end_i].tolist()), frozenset(text_plain[j:end_j].tolist())
-            slots += end_i - i
+            differing += (end_i - i) * (not old & new)
             values[int(item_plain[i])].append((new, old != new))
         there += end_i - i
-    if 2 * slots > there or not all(frozenset.intersection(*(new for new, _ in found)) for found in values.values()):
+    if 2 * differing > there or not all(frozenset.intersection(*(new for new, _ in found)) for found in values.values()):
         return None
     return there, sum(any(changed for _, changed in found) for found in values.values())
 
@@ -283,7 +287,7 @@ def find_benchmark_copies(
     """One row per document and benchmark item of which it holds at least the share ``least`` of the words, in order.
 
     At least eight words must be there, or all but one of a shorter item; items of fewer than five
-    words are not looked for. Returns ``id, item_id, share, changed_slots`` (0 for
+    words are only found whole and unchanged. Returns ``id, item_id, share, changed_slots`` (0 for
     a verbatim copy). Null and empty texts hold nothing. Repeated rows give repeated findings;
     repeated items give one.
     """

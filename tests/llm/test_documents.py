@@ -183,6 +183,14 @@ def test_benchmark_copies_with_longer_and_shorter_names():
     assert found_in([item], [longer]) == [{0: (26, 1)}]
 
 
+@pytest.mark.parametrize("item", ["1 1 2 3 5 8 13 21 34 55", "What is 12 + 30 - 7 ?", "The Old Man And The Sea By Night", "WHO WROTE THE BOOK OF SAND", "3 + 4", "Name two rivers"])
+def test_benchmark_copies_of_slots_and_few_words(item):
+    found = found_in([f"so {item} and", item.replace("2", "9").replace("3 + 4", "3 - 4").replace("two", "some")[:-1], "2 7 9 4 6 1 77 20 31 50 Some Other Words In Title Case"], [item])
+    assert found[0] == {0: (len(item.split()), 0)} and found[2] == {}
+    if len(item.split()) < 5:
+        assert found[1] == {}
+
+
 def test_secret_spans():
     """All credentials here are made up for the test."""
     part = lambda data: base64.urlsafe_b64encode(data).rstrip(b"=").decode()
