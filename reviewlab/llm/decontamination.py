@@ -66,15 +66,17 @@ def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes | stop * SENTENCE_END, counts
 
 
-def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def template(codes: np.ndarray, first: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Canonical words and the words themselves, as hashes: slots have the placeholder's value in the first.
 
-    A name is a word with a capital whose predecessor doesn't end a sentence.
+    A name is a word with a capital whose predecessor doesn't end a sentence. ``first`` has the
+    places where a text starts, which no word stands before.
     """
     plain = codes & _MASK
     number = (codes & DIGIT) > 0
     after_number = np.concatenate([[False], number[:-1]])
     inside = np.concatenate([[False], (codes[:-1] & SENTENCE_END) == 0])
+    after_number[first] = inside[first] = False
     canonical = np.where(((codes & CAPITAL) > 0) & inside, NAME, plain)
     canonical = np.where(after_number & np.isin(plain, _UNIT_CODES), UNIT, canonical)
     return np.where(number, NUMBER, canonical), plain
@@ -140,6 +142,8 @@ class BenchmarkIndex:
                     n = np.convolve(canonical[place] <= NAME, np.ones(size, int), "valid")
                     some = np.flatnonzero((n > 0) & (n < size))  # placeholders alone say nothing
                     parts[size, True].append((windows(canonical[place], size)[some], np.full(some.size, len(self.items)), place[some]))
+                if own[0] & CAPITAL:
+                    canonical[0] = NAME  # behind a heading without a full stop, texts have it so
                 self.items.append((key, canonical, plain))
         self.windows = {k: Windows(found) for k, found in parts.items()}
 
@@ -149,7 +153,7 @@ class BenchmarkIndex:
         ends = np.cumsum(counts)
         out: list[list[tuple[int, float, int]]] = [[] for _ in counts]
         if codes.size:
-            words = template(codes)
+            words = template(codes, (ends - counts)[counts > 0])
             for k, shifts in self._proposed(*words, ends).items():
                 start, end = ends[k] - counts[k], ends[k]
                 canonical, plain = (w[start:end] for w in words)

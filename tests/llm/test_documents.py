@@ -191,6 +191,14 @@ def test_benchmark_copies_of_slots_and_few_words(item):
         assert found[1] == {}
 
 
+def test_benchmark_copies_do_not_depend_on_the_text_before():
+    items = ["Which river flows past here", "Anna has 5 apples and 3 pears"]
+    texts = ["Heading without a stop", items[0], "Heading\n" + items[0], "Exercise\nBoris has 7 apples and 4 pears"]
+    want = [{}, {0: (5, 0)}, {0: (5, 0)}, {1: (7, 3)}]
+    assert found_in(texts, items) == want
+    assert [found_in([t], items)[0] for t in texts] == want
+
+
 def test_secret_spans():
     """All credentials here are made up for the test."""
     part = lambda data: base64.urlsafe_b64encode(data).rstrip(b"=").decode()
