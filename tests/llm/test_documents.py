@@ -213,6 +213,15 @@ def test_secret_spans():
     assert secret_scan.redacted("a password=abcdef b") == "a [SECRET] b"
 
 
+@pytest.mark.parametrize("secret", ["AKIA" + "Q7" * 8, "password=hunter2", "token=abcdef"])
+def test_short_encoded_secrets(secret):
+    """All credentials here are made up for the test."""
+    for hidden in (base64.b64encode(secret.encode()).decode(), base64.urlsafe_b64encode(secret.encode()).decode().rstrip("="), secret.encode().hex()):
+        text = f"see {hidden} or internationalisation and aGVsbG8gd29ybGQgYWdhaW4="
+        assert secret_scan.redacted(text) == text.replace(hidden, "[SECRET]")
+        assert (4, 5, 4 + len(hidden)) in secret_scan.find_secrets(text)
+
+
 def test_secret_table(spark):
     docs = spark.createDataFrame([(1, "api_key: abcdef9"), (2, None)], "doc_id long, text string")
     one, none = secret_scan.scan_secrets(docs).orderBy("doc_id").collect()
