@@ -36,26 +36,48 @@ strong sub sup time tt u var wbr""".split()
 FURNITURE_NAMES = """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer
 disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup privacy promo promoted related reply
 replies respond share sharing sidebar skip social sponsor sponsored subscribe toolbar widget""".split()
+#: First parts of names that tell how a block is laid out, as in ``has-sidebar``, not what it is.
+LAYOUT_NAMES = "has have with without no hide show content layout".split()
+#: Elements that may stand in the head; any other one starts the body.
+HEAD = "base link meta noscript script style template title".split()
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _ARTICLE = {"article", "main"}
 
 
+def furniture_name(attributes: str) -> str | None:
+    """The first of FURNITURE_NAMES that is part of a class, id or role."""
+    names = set()
+    for found in _NAMED.findall(attributes):
+        for name in "".join(found).lower().split():
+            parts = re.split(r"[^a-z]+", name)
+            if len(parts) == 1 or parts[0] not in LAYOUT_NAMES:
+                names.update(parts)
+    return next((n for n in FURNITURE_NAMES if n in names), None)
+
+
 def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
     """Stretches of text and tags in page order: ``(text, surroundings, marked, breaks)``.
 
     ``surroundings`` names the furniture a text stands in, or else its nearest block
     element; it is None for a tag. ``marked`` is true inside an article or main element, and
-    ``breaks`` for a tag that ends a block. Missing end tags are tolerated.
+    ``breaks`` for a tag that ends a block. Missing end tags are tolerated. An article or main
+    element isn't part of a form or of a block that is furniture by its name only, unless it has
+    such a name itself, as comments do.
     """
     stack: list[tuple[str, str | None]] = []
+    cleared: list[int] = []  # depths at which an article starts anew
     done = 0
     while True:
         m = _TOKEN.search(html, done)
         text = html[done : m.start() if m else len(html)]
+        if stack and stack[-1][0] == "head" and text.strip():
+            stack.pop()
+        while cleared and cleared[-1] >= len(stack):
+            cleared.pop()
         if text and not any(tag in SILENT for tag, _ in stack):
-            around = next((f for _, f in stack if f), None) or next((tag for tag, _ in reversed(stack) if tag not in INLINE), "body")
+            around = next((f for _, f in stack[cleared[-1] if cleared else 0 :] if f), None) or next((tag for tag, _ in reversed(stack) if tag not in INLINE), "body")
             yield unescape(text), around, any(tag in _ARTICLE for tag, _ in stack), False
         if not m:
             return
@@ -64,6 +86,8 @@ def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
         if not tag:
             continue
         yield " " if tag == "br" else "", None, False, tag not in INLINE
+        if not m[1] and tag not in HEAD and stack and stack[-1][0] == "head":
+            stack.pop()
         if m[1]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
@@ -75,8 +99,11 @@ def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
         elif tag not in VOID and not m[0].endswith("/>"):
             if tag in ("p", "li", "tr", "td", "dt", "dd", "option") and stack and stack[-1][0] == tag:
                 stack.pop()
-            names = {x for found in _NAMED.findall(m[3]) for x in re.split(r"[^a-z]+", "".join(found).lower())}
-            bad = next((n for n in FURNITURE_NAMES if n in names), None)
+            while cleared and cleared[-1] >= len(stack):
+                cleared.pop()
+            bad = furniture_name(m[3])
+            if tag in _ARTICLE and not bad and not any(t == "article" or t in FURNITURE and t != "form" for t, _ in stack):
+                cleared.append(len(stack))
             in_article = any(t in _ARTICLE for t, _ in stack)
             furniture = tag in FURNITURE and not (tag == "header" and in_article)
             stack.append((tag, (f"{tag}.{bad}" if bad else tag) if (bad or furniture) and tag not in _ARTICLE | {"html", "body"} else None))

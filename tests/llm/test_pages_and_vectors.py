@@ -77,6 +77,22 @@ def test_main_text(spark):
         assert [r.n_chars for r in rows] == [len(TEXT)] * 3 + [0] * 4
 
 
+def test_articles_in_odd_surroundings():
+    """The pages are made up for the test."""
+    story = "<p>The story has some words to read.</p>"
+    pages = [
+        f"<html><head><title>No</title><meta charset=utf-8><body>{story}",
+        f"<html><head><title>No</title><link href=x>{story}",
+        "<head><title>No</title>The story has some words to read.",
+        f'<div class="content has-sidebar">{story}<div class="sidebar">Other things to look at here</div></div>',
+        f'<div class="widget"><article>{story}</article></div>',
+        f'<form id="page"><div id="header-wrap"><main><div class="share-row"><p>Tell your friends</p></div>{story}</main></div></form>',
+        f'<article>{story}</article><div id="comments"><article class="comment-body"><p>A reader says something long about it all</p></article></div>',
+        f'<article>{story}</article><aside><article><p>Another story that has many more words to read</p></article></aside>',
+    ]
+    assert [main_text.extract(p, {}) for p in pages] == ["The story has some words to read."] * len(pages)
+
+
 def test_best_stretch_equals_brute_force():
     r = np.random.default_rng(7)
     for _ in range(50):
