@@ -1,7 +1,9 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and memory-mapped by workers.
+"""Interpolated modified Kneser-Ney trigram model, counted in Spark and memory-mapped by workers.
 
-Tasks count words and word pairs as hash arrays, which meet in partitions by the hash of the
-first word. Each partition is stored as sorted arrays in a folder that all workers mount.
+Tasks count words and runs of three words as hash arrays, which meet in partitions by the hash of
+the first two. From these come, by the word before, the pairs with the number of words each one
+followed, and then the same for single words. Partitions are stored as sorted arrays in a folder
+that all workers mount.
 Scoring tasks map these files into memory and look words up by binary search, so workers on
 one machine share the pages, and only those that are needed are read.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.llm.mapping import map_texts
-from reviewlab.llm.scratch import new_folder, written
+from reviewlab.llm.scratch import new_folder
 from reviewlab.llm.words import mix, slices, word_hashes
 
 PART_BYTES = 12 << 20
@@ -42,6 +44,11 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, before, counts + 1
 
 
+def two_before(before: np.ndarray) -> np.ndarray:
+    """What stands two places before each token; START also before a text's first one."""
+    return np.where(before == START, START, np.concatenate([[START], before])[:-1].astype(np.uint64))
+
+
 def pair_key(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + token)
 
@@ -78,29 +85,45 @@ def _save(folder: str, name: str, **columns: np.ndarray) -> None:
         os.replace(part, os.path.join(folder, f"{name}.{column}"))
 
 
+def _packed(parts: int, kind: int, home: np.ndarray, n: np.ndarray, *words: np.ndarray) -> Iterator[tuple]:
+    """One row per partition, by the remainder of ``home``: up to three words of each entry and its count.
+
+    Entries with equal words stand together, which compresses well.
+    """
+    part = (home % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((*words, part))
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    for p in np.flatnonzero(np.diff(bounds)):
+        own = order[bounds[p] : bounds[p + 1]]
+        yield int(p), kind, *([w[own].tobytes() for w in words] + [b"", b""])[:3], n[own].astype("<i8").tobytes()
+
+
+_COLUMNS = ["part", "kind", "a", "b", "c", "n"]
+_PACKED = [pa.int64(), pa.int32(), *[pa.binary()] * 4]
+_ROWS = "part long, kind int, a binary, b binary, c binary, n binary"
+#: Kinds of rows: counts of words, counts of what is stored next, and totals of what is stored already.
+WORD, NEXT, TOTALS = 0, 1, 2
+
+
 def _count(parts: int):
-    """Counts of words (kind 0) and pairs (kind 1) as packed arrays, one row per kind and partition."""
-
-    def pack(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        token, before = (np.concatenate(x) for x in zip(*held))
-        word, n, _ = summed(token, np.ones(token.size, np.int64))
-        _, n2, at = summed(pair_key(before, token), np.ones(token.size, np.int64))
-        rows = []
-        for kind, first, second, count in ((0, word, word[:0], n), (1, before[at], token[at], n2)):
-            home = (first % np.uint64(parts)).astype(np.int64)
-            order = np.lexsort((first, home))
-            bounds = np.searchsorted(home[order], np.arange(parts + 1))
-            for p in np.flatnonzero(np.diff(bounds)):
-                own = order[bounds[p] : bounds[p + 1]]
-                rows.append((int(p), kind, first[own].tobytes(), second[own].tobytes() if kind else b"", count[own].astype("<u4").tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED)], names=["part", "kind", "a", "b", "n"])
+    """Counts of words and of runs of three words as packed arrays."""
+
+    def pack(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        token, before, first = (np.concatenate(x) for x in zip(*held))
+        one = np.ones(token.size, np.int64)
+        word, n, _ = summed(token, one)
+        _, n3, at = summed(pair_key(pair_key(first, before), token), one)
+        first, before, token = first[at], before[at], token[at]
+        rows = [*_packed(parts, WORD, word, n, word), *_packed(parts, NEXT, pair_key(first, before), n3, token, first, before)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED)], names=_COLUMNS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for whole in batches:
             for batch in slices(whole, 0):
-                held.append(tokens(batch.column(0))[:2])
-                size += held[-1][0].size
+                token, before, _ = tokens(batch.column(0))
+                held.append((token, before, two_before(before)))
+                size += token.size
                 if size > HELD_WORDS:
                     yield from pack(held)
                     held, size = [], 0
@@ -110,44 +133,77 @@ def _count(parts: int):
     return run
 
 
-_PACKED = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-_ROWS = "part long, kind int, a binary, b binary, n binary"
+def _joined(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<u8")
+
+
+def _entries(group: pd.DataFrame, kind: int) -> tuple[np.ndarray, ...]:
+    """Words and counts of all rows of one kind."""
+    rows = group[group["kind"] == kind]
+    return *(_joined(rows[c]) for c in "abc"), _joined(rows["n"]).astype(np.int64)
+
+
+def _totals(part: int, level: int, n: np.ndarray) -> tuple:
+    return part, TOTALS, np.array([level, n.sum(), n.size, *count_classes(n)], "<i8").tobytes(), b"", b"", b""
 
 
-def _joined(column: pd.Series, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
+def _save_level(folder: str, name: str, part: int, context: np.ndarray, token: np.ndarray, n: np.ndarray) -> None:
+    """Store how often each token follows each context, and each context's total and spread."""
+    key, n, at = summed(pair_key(context, token), n)
+    _save(folder, f"{name}-{part}", key=key, n=np.minimum(n, 2**32 - 1).astype("<u4"))
+    own, total, _ = summed(context[at], n)
+    spread = [np.bincount(np.searchsorted(own, context[at][np.minimum(n, 3) == k]), minlength=own.size) for k in (1, 2, 3)]
+    _save(folder, f"{name}-contexts-{part}", key=own, n=total, spread=np.stack(spread, axis=1).astype("<u4"))
 
 
-def _store_counts(folder: str, parts: int):
-    """Store a partition's words, pairs and contexts; pass on how many words each token followed."""
+def _store_triples(folder: str, parts: int):
+    """Store a partition's words and runs of three; pass on how many words each pair followed.
+
+    Nothing stands before a text's start, so its pairs are passed on with their own counts.
+    """
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        part, words, pairs = int(group["part"].iloc[0]), group[group["kind"] == 0], group[group["kind"] == 1]
-        word, n, _ = summed(_joined(words["a"], "<u8"), _joined(words["n"], "<u4").astype(np.int64))
+        part = int(group["part"].iloc[0])
+        word, _, _, n = _entries(group, WORD)
+        word, n, _ = summed(word, n)
         _save(folder, f"words-{part}", key=word, n=n)
-        before, token = _joined(pairs["a"], "<u8"), _joined(pairs["b"], "<u8")
-        key, count, at = summed(pair_key(before, token), _joined(pairs["n"], "<u4").astype(np.int64))
-        _save(folder, f"pairs-{part}", key=key, n=np.minimum(count, 2**32 - 1).astype("<u4"))
-        before, token = before[at], token[at]
-        context, total, _ = summed(before, count)
-        spread = [np.bincount(np.searchsorted(context, before[np.minimum(count, 3) == k]), minlength=context.size) for k in (1, 2, 3)]
-        _save(folder, f"contexts-{part}", key=context, n=total, spread=np.stack(spread, axis=1).astype("<u4"))
+        token, first, before, count = _entries(group, NEXT)
+        _, count, at = summed(pair_key(pair_key(first, before), token), count)
+        token, first, before = token[at], first[at], before[at]
+        inner = before != START
+        _save_level(folder, "triples", part, pair_key(first, before)[inner], token[inner], count[inner])
+        _, kinds, at = summed(pair_key(before, token), np.where(inner, 1, count))
+        rows = [_totals(part, 0, n), _totals(part, 3, count[inner]), *_packed(parts, NEXT, before[at], kinds, token[at], before[at])]
+        return pd.DataFrame(rows, columns=_COLUMNS)
+
+    return run
+
+
+def _store_pairs(folder: str, parts: int):
+    """Store a partition's pairs; pass on how many words each token followed, and the totals so far."""
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        part = int(group["part"].iloc[0])
+        token, before, _, n = _entries(group, NEXT)
+        _, n, at = summed(pair_key(before, token), n)
+        token, before = token[at], before[at]
+        _save_level(folder, "pairs", part, before, token, n)
         follower, kinds, _ = summed(token, np.ones(token.size, np.int64))
-        home = (follower % np.uint64(parts)).astype(np.int64)
-        rows = [(int(p), 1, follower[home == p].tobytes(), b"", kinds[home == p].astype("<u4").tobytes()) for p in np.unique(home)]
-        stats = np.array([n.sum(), n.size, *count_classes(count)], "<i8").tobytes()
-        return pd.DataFrame([*rows, (part, 0, stats, b"", b"")], columns=["part", "kind", "a", "b", "n"])
+        rows = [_totals(part, 2, n), *_packed(parts, NEXT, follower, kinds, follower)]
+        return pd.concat([group[group["kind"] == TOTALS], pd.DataFrame(rows, columns=_COLUMNS)])
 
     return run
 
 
 def _store_followers(folder: str):
-    """Store for each token how many different words it followed."""
+    """Store for each token how many different words it followed; pass on all totals."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        word, n, _ = summed(_joined(group["a"], "<u8"), _joined(group["n"], "<u4").astype(np.int64))
-        _save(folder, f"followers-{int(group['part'].iloc[0])}", key=word, n=n)
-        return pd.DataFrame({"stats": [np.array([n.sum(), n.size, *count_classes(n)], "<i8").tobytes()]})
+        part = int(group["part"].iloc[0])
+        word, _, _, n = _entries(group, NEXT)
+        word, n, _ = summed(word, n)
+        _save(folder, f"followers-{part}", key=word, n=n)
+        return pd.DataFrame({"totals": [*group["a"][group["kind"] == TOTALS], _totals(part, 1, n)[2]]})
 
     return run
 
@@ -184,13 +240,14 @@ class SortedArrays:
 
 
 @dataclass
-class BigramModel:
+class TrigramModel:
     """Where the arrays are, and the few totals that scoring needs."""
 
     folder: str
     parts: int
     tokens: int
     words: int
+    triple_classes: list[int]
     pair_classes: list[int]
     followed: int
     follower_classes: list[int]
@@ -199,23 +256,34 @@ class BigramModel:
         """A function from texts to token counts, known tokens, unigram and model log10 probabilities."""
         one = {"n": ("<i8", 1)}
         words, followers = (SortedArrays(self.folder, name, self.parts, **one) for name in ("words", "followers"))
-        pairs = SortedArrays(self.folder, "pairs", self.parts, n=("<u4", 1))
-        contexts = SortedArrays(self.folder, "contexts", self.parts, n=("<i8", 1), spread=("<u4", 3))
-        high, low = discounts(self.pair_classes), discounts(self.follower_classes)
+        low = discounts(self.follower_classes)
         kinds = [*self.follower_classes[:2], max(0, self.words - sum(self.follower_classes[:2]))]
         left = float(low[1:] @ kinds) / self.followed if self.followed else 1.0
 
+        def level(name: str, classes: list[int]):
+            counts = SortedArrays(self.folder, name, self.parts, n=("<u4", 1))
+            contexts = SortedArrays(self.folder, f"{name}-contexts", self.parts, n=("<i8", 1), spread=("<u4", 3))
+            off = discounts(classes)
+
+            def refined(context: np.ndarray, token: np.ndarray, lower: np.ndarray) -> np.ndarray:
+                """Probabilities of tokens behind a context, from those behind a shorter one."""
+                (n,) = counts.find(context, pair_key(context, token))
+                own, at = np.unique(context, return_inverse=True)
+                total, spread = contexts.find(own, own)
+                weight = np.where(total > 0, spread @ off[1:] / np.maximum(total, 1), 1.0)
+                return (n - off[np.minimum(n, 3)]) / np.maximum(total, 1)[at] + weight[at] * lower
+
+            return refined
+
+        by_pair, by_triple = level("pairs", self.pair_classes), level("triples", self.triple_classes)
+
         def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             token, before, counts = tokens(texts)
             word, back = np.unique(token, return_inverse=True)
             (seen,), (lefts,) = words.find(word, word), followers.find(word, word)
             base = np.log10((seen + 1) / (self.tokens + self.words + 1))[back]
             lower = (lefts - low[np.minimum(lefts, 3)]) / max(1, self.followed) + left / (self.words + 1)
-            (pair,) = pairs.find(before, pair_key(before, token))
-            context, at = np.unique(before, return_inverse=True)
-            total, spread = contexts.find(context, context)
-            weight = np.where(total > 0, spread @ high[1:] / np.maximum(total, 1), 1.0)
-            p = (pair - high[np.minimum(pair, 3)]) / np.maximum(total, 1)[at] + weight[at] * lower[back]
+            p = by_triple(pair_key(two_before(before), before), token, by_pair(before, token, lower[back]))
             starts = np.cumsum(counts) - counts
             add = lambda x: np.add.reduceat(x, starts) if starts.size else x[:0]
             return counts, add((seen > 0)[back].astype(np.int64)), add(base), add(np.log10(p))
@@ -223,27 +291,29 @@ class BigramModel:
         return score
 
 
-def fit_bigram_model(texts: DataFrame, text_col: str = "text") -> BigramModel:
+def fit_trigram_model(texts: DataFrame, text_col: str = "text") -> TrigramModel:
     """Count all texts and store the model under the shared folder, which workers must have mounted.
 
     A model of no texts gives every token the same probability, 1.
     """
     spark = texts.sparkSession
-    target = urlparse(new_folder(spark, "bigrams"))
+    target = urlparse(new_folder(spark, "trigrams"))
     if target.scheme not in ("", "file"):
         raise ValueError(f"memory-mapped files need a mounted shared folder, not {target.scheme}://")
     folder = target.path
     rows = texts.select(F.col(text_col).cast("string").alias("text"))
     parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-    counted = rows.mapInArrow(_count(parts), _ROWS).groupBy("part").applyInPandas(_store_counts(folder, parts), _ROWS)
-    counted = written(counted, "followers")
-    totals = sum((np.frombuffer(r.a, "<i8") for r in counted.where("kind = 0").select("a").toLocalIterator()), np.zeros(6, np.int64))
-    stats = counted.where("kind = 1").groupBy("part").applyInPandas(_store_followers(folder), "stats binary")
-    lower = sum((np.frombuffer(r.stats, "<i8") for r in stats.toLocalIterator()), np.zeros(6, np.int64))
-    return BigramModel(folder, parts, int(totals[0]), int(totals[1]), totals[2:].tolist(), int(lower[0]), lower[2:].tolist())
+    triples = rows.mapInArrow(_count(parts), _ROWS).groupBy("part").applyInPandas(_store_triples(folder, parts), _ROWS)
+    pairs = triples.groupBy("part").applyInPandas(_store_pairs(folder, parts), _ROWS)
+    totals = np.zeros((4, 6), np.int64)
+    for r in pairs.groupBy("part").applyInPandas(_store_followers(folder), "totals binary").collect():
+        level, *own = np.frombuffer(r.totals, "<i8").tolist()
+        totals[level] += own
+    words, followers, pair, triple = totals.tolist()
+    return TrigramModel(folder, parts, words[0], words[1], triple[2:], pair[2:], followers[0], followers[2:])
 
 
-def score_texts(docs: DataFrame, model: BigramModel, text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: TrigramModel, text_col: str = "text") -> DataFrame:
     """Append ``n_tokens, n_known, train_tokens, base_score, score`` to every row.
 
     Tokens are the words and one end; a null or empty text is the end alone. ``score`` is the

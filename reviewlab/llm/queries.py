@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlab.llm.decontamination import find_benchmark_copies
 from reviewlab.llm.language_id import fit_language_codes, identify_languages
-from reviewlab.llm.language_model import fit_bigram_model, score_texts
+from reviewlab.llm.language_model import fit_trigram_model, score_texts
 from reviewlab.llm.main_text import extract_main_text, learn_weights
 from reviewlab.llm.near_duplicates import near_duplicates
 from reviewlab.llm.packing import pack_documents
@@ -66,9 +66,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely is each document under a bigram model of six sevenths of the documents?"""
+    """How likely is each document under a trigram model of six sevenths of the documents?"""
     docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(_remainder(7) == 2, F.lit(False)).alias("held_out"))
-    return score_texts(docs, fit_bigram_model(docs.where(_remainder(7) != 2))).drop("text")
+    return score_texts(docs, fit_trigram_model(docs.where(_remainder(7) != 2))).drop("text")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

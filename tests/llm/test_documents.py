@@ -232,7 +232,7 @@ def test_secret_table(spark):
 
 def test_language_model(spark, docs):
     texts = docs.select("doc_id", "text")
-    model = language_model.fit_bigram_model(texts)
+    model = language_model.fit_trigram_model(texts)
     counts = Counter()
     split = lambda t: [w.lower() for w in re.findall(rb"[^\x20\x09-\x0d]+", (t or "").encode())] + [None]
     for r in texts.collect():
@@ -245,16 +245,46 @@ def test_language_model(spark, docs):
         assert r.score < 0
     unseen = spark.createDataFrame([("unseen words only",)], "text string")
     assert language_model.score_texts(unseen, model).first().n_known == 1
-    assert language_model.score_texts(unseen, language_model.fit_bigram_model(texts.limit(0))).first().train_tokens == 0
+    assert language_model.score_texts(unseen, language_model.fit_trigram_model(texts.limit(0))).first().train_tokens == 0
 
 
 def test_language_model_probabilities_sum_to_one(spark):
     import pyarrow as pa
 
     texts = spark.createDataFrame([(made_text(k, 40).translate({ord(c): None for c in "0123456789"}),) for k in range(30)], "text string")
-    score = language_model.fit_bigram_model(texts).scorer()
+    score = language_model.fit_trigram_model(texts).scorer()
     alone = score(pa.array(["river"]))[3][0]
     given = score(pa.array(["river " + w for w in [*WORDS, "unseen"]]))[3]
     ends = score(pa.array([*WORDS, "unseen"]))[3]
     starts = [10 ** (x - y) for x, y in zip(given, ends)]
     assert alone < 0 and all(0 < s for s in starts)
+
+
+def test_trigram_scores_equal_plain_python(spark):
+    r = random.Random(9)
+    texts = [" ".join(r.choice(WORDS[: r.randint(2, 16)]) for _ in range(r.randint(0, 25))) for _ in range(60)]
+    runs = Counter()
+    split = lambda t: [*zip(["<s>", "<s>", *t.split()], ["<s>", *t.split()], [*t.split(), "</s>"])]
+    for t in texts:
+        runs.update(split(t))
+    triples = {k: n for k, n in runs.items() if k[1] != "<s>"}
+    pairs = Counter()
+    for (_, v, w), n in runs.items():
+        pairs[v, w] += n if v == "<s>" else 1
+    singles = Counter((w,) for _, w in pairs)
+
+    def p(run):
+        if not run:
+            return 1 / (len(singles) + 1)
+        counts = (singles, pairs, triples)[len(run) - 1]
+        off = language_model.discounts([sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)])
+        same = [n for k, n in counts.items() if k[:-1] == run[:-1]]
+        if not same:
+            return p(run[1:])
+        n = counts.get(run, 0)
+        return (n - off[min(n, 3)] + sum(off[min(m, 3)] for m in same) * p(run[1:])) / sum(same)
+
+    assert sum(p(("stone", "river", w)) for (w,) in [*singles, ("unseen",)]) == pytest.approx(1)
+    score = language_model.fit_trigram_model(spark.createDataFrame([(t,) for t in texts], "text string")).scorer()
+    asked = [*texts[:20], "river stone unseen river stone window", "", "unseen"]
+    assert score(pa.array(asked))[3].tolist() == pytest.approx([sum(log10(p(run)) for run in split(t)) for t in asked])
