@@ -8,7 +8,7 @@ the threshold allows is skipped with everything below it. What remains is compar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlab.llm.components import connected_components
+from reviewlab.llm.mapping import share
 from reviewlab.llm.scratch import written
 
 DIRECTIONS = 6
@@ -33,9 +34,12 @@ def principal_directions(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][: min(DIRECTIONS, width)]
 
 
-def close_intervals(low: np.ndarray, high: np.ndarray, reach: float) -> list[tuple[int, int]]:
-    """Pairs of intervals, each with itself too, whose boxes lie within ``reach`` of each other."""
-    found, open_pairs = [], [((0, len(low)), (0, len(low)))]
+def close_intervals(low: np.ndarray, high: np.ndarray, reach: float, first: int | None = None) -> list[tuple[int, int]]:
+    """Pairs of intervals, each with itself too, whose boxes lie within ``reach`` of each other.
+
+    With ``first``, only that interval's pairs with itself and later ones.
+    """
+    found, open_pairs = [], [((0, len(low)), (0, len(low))) if first is None else ((first, first + 1), (first, len(low)))]
     while open_pairs:
         (a, b), (c, d) = open_pairs.pop()
         if a >= b or c >= d:
@@ -90,6 +94,20 @@ def _cut(directions: np.ndarray):
     return run
 
 
+def _paired(boxes: Callable[[], tuple[np.ndarray, np.ndarray, np.ndarray]], reach: float):
+    """For each interval by its place, its pairs with itself and later ones: a row per side of a pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, low, high = boxes()
+        for batch in batches:
+            for k in batch.column(0).to_pylist():
+                other = np.array([c for _, c in close_intervals(low, high, reach, k)], np.int64)
+                for side, own, at in ((0, other, np.full(other.size, k)), (1, other[other != k], other[other != k])):
+                    yield pa.RecordBatch.from_arrays([pa.array(k * len(names) + own), pa.array(np.full(own.size, side, np.int32)), pa.array(names[at])], names=["pair", "side", "interval"])
+
+    return run
+
+
 def _compare(least: float):
     """Number of links per vector and a spanning forest of the links, for one pair of intervals."""
 
@@ -170,8 +188,7 @@ def _links(nodes: DataFrame, width: int, least: float) -> DataFrame:
     bounds = [f(F.col("at")[k]).alias(f"{name}{k}") for name, f in (("low", F.min), ("high", F.max)) for k in range(len(directions))]
     boxes = placed.groupBy("interval").agg(*bounds).toPandas().sort_values("interval")
     edges = boxes.to_numpy(float)[:, 1:]
-    names = boxes["interval"].to_numpy()
-    pairs = close_intervals(edges[:, : len(directions)], edges[:, len(directions) :], reach)
-    sides = [(k, side, int(names[pair[side]])) for k, pair in enumerate(pairs) for side in (0, 1) if side == 0 or pair[0] != pair[1]]
-    sides = nodes.sparkSession.createDataFrame(pd.DataFrame(sides, columns=["pair", "side", "interval"]), "pair long, side int, interval long")
+    shared = share(nodes.sparkSession, (boxes["interval"].to_numpy(np.int64), edges[:, : len(directions)], edges[:, len(directions) :]))
+    sides = nodes.sparkSession.range(len(boxes)).mapInArrow(_paired(shared, reach), "pair long, side int, interval long")
+    sides = written(sides, "interval-pairs")  # its size decides how it is joined
     return placed.drop("at").join(sides, "interval").groupBy("pair").applyInPandas(_compare(least), "a long, b long, n long")

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from reviewlab.llm import main_text, web_archive
+from reviewlab.llm import main_text, vector_links, web_archive
 from reviewlab.llm.vector_links import close_intervals, link_vectors
 
 
@@ -58,6 +58,18 @@ def test_only_distant_intervals_are_skipped():
     gap = np.maximum(0, np.maximum(low[:, None] - high[None], low[None] - high[:, None]))
     near = {(a, b) for a, b in np.argwhere((gap**2).sum(axis=2) <= 0.04).tolist() if a <= b}
     assert {tuple(sorted(p)) for p in close_intervals(low, high, 0.2)} == near
+    assert sorted(p for k in range(20) for p in close_intervals(low, high, 0.2, k)) == sorted(near)
+
+
+def test_pairs_of_intervals_stay_out_of_the_driver(spark, monkeypatch):
+    r = np.random.default_rng(8)
+    full = r.normal(size=(50, 6))
+    rows = [(k, v.tolist()) for k, v in enumerate(np.concatenate([full, full + r.normal(size=full.shape) * 0.2]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = sorted(link_vectors(table).collect())
+    monkeypatch.setattr(vector_links, "INTERVAL", 7)
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    assert sorted(link_vectors(table).collect()) == want
 
 
 ARTICLE = "<h1>Title &amp; more</h1><p>First  words\n of <b>the</b> text<br>go on.<p>Second &lt;part&gt; with an <a href='/x'>inner link</a>."
