@@ -13,6 +13,7 @@ from reviewlab.llm.near_duplicates import near_duplicates
 from reviewlab.llm.packing import pack_documents
 from reviewlab.llm.secret_scan import scan_secrets
 from reviewlab.llm.token_counts import count_tokens
+from reviewlab.llm.token_files import read_token_files, write_token_files
 from reviewlab.llm.vector_links import link_vectors
 from reviewlab.llm.web_archive import archive_pages
 
@@ -81,3 +82,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """How is each page stored in the web archives, in the order of their capture index?"""
     found = archive_pages(_table(spark, folder, "pages"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def stored_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where do each document's token ids lie in the token files, in the order of document ids?"""
+    files = write_token_files(_table(spark, folder, "documents"))
+    return read_token_files(files).withColumnRenamed("id", "doc_id")
