@@ -35,7 +35,7 @@ from reviewlab.llm.scratch import new_folder, written
 from reviewlab.llm.words import slices
 
 HINT_EVERY = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 @dataclass
@@ -188,20 +188,23 @@ class WordIds(dict):
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
         ranks = {bytes(byte_of[c] for c in token.removesuffix(mark)) + b"\0" * token.endswith(mark): k for token, k in vocabulary.items()}
-        self._fast = tiktoken.Encoding("marked-words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self._fast = tiktoken.Encoding("marked-words", pat_str=r"[^\x00\n]+\x00", mergeable_ranks=ranks, special_tokens={})
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[k for token, k in vocabulary.items() if token.endswith(mark)]] = True
 
     def learn(self, words: set[str]) -> None:
-        """Encode words that are not known yet."""
+        """Encode words that are not known yet; a full table first forgets all other words."""
         if len(self) > CACHED_WORDS:
+            present = {w: self[w] for w in words if w in self}
             self.clear()
+            self.update(present)
         new = [w for w in words if w not in self]
         plain = [w for w in new if _PLAIN.fullmatch(w)]
         if plain:
-            pieces = [_PIECES.findall(w.lower()) for w in plain]
-            ids = np.array(self._fast.encode_ordinary("".join("\0".join(p) + "\0" for p in pieces)))
-            stops = (np.flatnonzero(self._ends[ids]) + 1)[np.cumsum([len(p) for p in pieces]) - 1].tolist()
+            marked = _PIECES.sub("\\g<0>\0", "\n".join(plain).lower())
+            ids = np.array(self._fast.encode_ordinary(marked))
+            pieces = [w.count("\0") for w in marked.split("\n")]
+            stops = (np.flatnonzero(self._ends[ids]) + 1)[np.cumsum(pieces) - 1].tolist()
             data, size = ids.astype(self._type).tobytes(), np.dtype(self._type).itemsize
             self.update((w, data[a * size : b * size]) for w, a, b in zip(plain, [0, *stops], stops))
         for word in set(new).difference(plain):
