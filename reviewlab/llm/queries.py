@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlab.llm.collocations import top_collocations
 from reviewlab.llm.decontamination import find_benchmark_copies
 from reviewlab.llm.language_id import fit_language_codes, identify_languages
 from reviewlab.llm.language_model import fit_trigram_model, score_texts
@@ -88,3 +89,8 @@ def stored_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Where do each document's token ids lie in the token files, in the order of document ids?"""
     files = write_token_files(_table(spark, folder, "documents"))
     return read_token_files(files).withColumnRenamed("id", "doc_id")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which two or three words stand together more often than chance, in each language?"""
+    return top_collocations(_table(spark, folder, "documents"))

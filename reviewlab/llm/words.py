@@ -53,9 +53,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of all texts starts and ends in their bytes."""
-    inside = ~_SPACE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of all texts starts and ends in their bytes; ``between`` tells which bytes are in no word."""
+    inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     at = offsets[:-1][offsets[:-1] < data.size]
