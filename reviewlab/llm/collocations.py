@@ -26,7 +26,7 @@ from reviewlab.llm.words import hash_spans, mix, slices, text_bytes, word_spans
 
 UNKNOWN = "und"
 ROOM_BYTES = 16 << 20
-HELD_PHRASES = 3_000_000
+HELD_PHRASES = 1_000_000
 BLOCK = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -113,6 +113,7 @@ def _count(sizes: tuple[int, ...], rooms: int, shorter):
 
     def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         columns = tally(*map(np.concatenate, zip(*held)))
+        held.clear()
         room = (mix(columns[0].view(np.uint64)) % np.uint64(rooms)).astype(np.int64)
         order = np.argsort(room, kind="stable")
         bounds = np.searchsorted(room[order], np.arange(rooms + 1))
@@ -137,7 +138,7 @@ def _count(sizes: tuple[int, ...], rooms: int, shorter):
                     size += held[-1][0].size
                 if size > HELD_PHRASES:
                     yield pack(held)
-                    held, size = [], 0
+                    size = 0
         if size:
             yield pack(held)
 
