@@ -25,7 +25,6 @@ from reviewlab.llm.scratch import written
 from reviewlab.llm.words import hash_spans, mix, slices, text_bytes, word_spans
 
 UNKNOWN = "und"
-ROOM_BYTES = 16 << 20
 HELD_PHRASES = 1_000_000
 BLOCK = 1 << 20
 
@@ -105,24 +104,17 @@ def tally(key: np.ndarray, check: np.ndarray, n: np.ndarray, at: np.ndarray) ->
     return key[order][start], check[order][start], np.add.reduceat(n[order], start), np.minimum.reduceat(at[order], start)
 
 
-_PARTS = {"key": "<i8", "check": "<u4", "n": "<i8", "at": "<i4"}
-
-
-def _count(sizes: tuple[int, ...], rooms: int, shorter):
-    """Columns: text, language, pointer. One row per room with its share of the fingerprints, as packed arrays."""
-
-    def pack(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        columns = tally(*map(np.concatenate, zip(*held)))
-        held.clear()
-        room = (mix(columns[0].view(np.uint64)) % np.uint64(rooms)).astype(np.int64)
-        order = np.argsort(room, kind="stable")
-        bounds = np.searchsorted(room[order], np.arange(rooms + 1))
-        used = np.flatnonzero(np.diff(bounds))
-        packed = [[c[order[bounds[r] : bounds[r + 1]]].astype(kind).tobytes() for r in used] for c, kind in zip(columns, _PARTS.values())]
-        return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *(pa.array(p, pa.binary()) for p in packed)], names=["room", *_PARTS])
+def _count(sizes: tuple[int, ...], shorter):
+    """Columns: text, language, pointer. Fingerprints with their counts, added up over some megabytes of text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, held, size = shorter and shorter(), [], 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            columns = tally(*map(np.concatenate, zip(*held)))
+            whole = pa.RecordBatch.from_arrays([pa.array(c.astype(kind)) for c, kind in zip(columns, ("i8", "i8", "i8", "i4"))], names=["key", "check", "n", "at"])
+            yield from (whole.slice(k, 100_000) for k in range(0, whole.num_rows, 100_000))
+
         for whole in batches:
             for batch in slices(whole, 0):
                 phrases, pointer = Phrases(batch.column(0), batch.column(1)), batch.column(2).to_numpy()
@@ -137,21 +129,10 @@ def _count(sizes: tuple[int, ...], rooms: int, shorter):
                     held.append(tally(key, check, np.ones(key.size, np.int64), pointer[phrases.text[first]]))
                     size += held[-1][0].size
                 if size > HELD_PHRASES:
-                    yield pack(held)
-                    size = 0
+                    yield from flush()
+                    held, size = [], 0
         if size:
-            yield pack(held)
-
-    return run
-
-
-def _frequent(least: int):
-    """Add up one room's fingerprints and keep those counted at least ``least`` times."""
-
-    def run(room: pa.Table) -> pa.Table:
-        columns = tally(*(np.frombuffer(b"".join(room[name].to_pylist()), kind) for name, kind in _PARTS.items()))
-        kept = columns[2] >= least
-        return pa.table([pa.array(c[kept].astype(np.int64)) for c in columns], names=list(_PARTS))
+            yield from flush()
 
     return run
 
@@ -193,15 +174,14 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, id_col: st
     """
     text, language = F.col(text_col).cast("string"), F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN))
     rows = docs.select(text.alias("text"), language.alias("lang"), F.hash(F.col(id_col), text).alias("at")).where("text != ''")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found, shorter = [], None
     for sizes in ((0, 1), *((n,) for n in range(2, longest + 1))):
-        counted = rows.mapInArrow(_count(sizes, size // ROOM_BYTES + 1, shorter), "room long, key binary, check binary, n binary, at binary")
-        level = written(counted.groupBy("room").applyInArrow(_frequent(least), "key long, check long, n long, at long"), "frequent-phrases")
+        counted = rows.mapInArrow(_count(sizes, shorter), "key long, check long, n long, at int")
+        level = counted.groupBy("key", "check").agg(F.sum("n").alias("n"), F.min("at").alias("at")).where(F.col("n") >= least)
+        level = written(level, "frequent-phrases")
         found.append(level)
         shorter = share(docs.sparkSession, bitmap(level, F.col("key")))
-    wanted = reduce(DataFrame.unionByName, found).withColumn("at", F.col("at").cast("int"))
-    wanted = written(wanted.groupBy("at").agg(F.collect_list(F.struct("key", "check", "n")).alias("wanted")), "phrases-by-document")
+    wanted = written(reduce(DataFrame.unionByName, found).groupBy("at").agg(F.collect_list(F.struct("key", "check", "n")).alias("wanted")), "phrases-by-document")
     held = rows.where(may_hold(wanted, "at")("at")).join(wanted, "at").select("text", "lang", "wanted")
     return held.mapInArrow(_spelt(longest), "lang string, phrase string, size int, n long").dropDuplicates(["lang", "phrase"])
 
