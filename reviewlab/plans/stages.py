@@ -8,6 +8,7 @@ Arrow batches; the jobs own the bookkeeping around them.
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from reviewlab.operators import annotations as ann
 from reviewlab.operators import corpus
 from reviewlab.operators import labelling
+from reviewlab.operators.intake import current_reviews
 from reviewlab.plans import jobs
 from reviewlab.plans import training
 from reviewlab.plans.context import ReviewJob
@@ -36,7 +38,7 @@ STAGES = (
 def label_reviews(job: ReviewJob, annotators: dict, store: str | None = None, names=ann.DEFAULT_ANNOTATORS,
                   max_rounds: int = 10) -> DataFrame:
     """Label pending train cells in rounds (resuming from ``store``) and return every cell."""
-    store = store or job.store.path("labelling")
+    store = store or job.store.path("annotation_calls")
 
     def report(r, missing):
         log.info("labelling round %d: missing cells per annotator %s", r, missing)
@@ -46,6 +48,15 @@ def label_reviews(job: ReviewJob, annotators: dict, store: str | None = None, na
     )
 
 
+def label_with_retries(job: ReviewJob, annotators: dict, policies: dict[str, labelling.CallPolicy], max_rounds: int = 10) -> DataFrame:
+    """Label pending train cells, each annotator under its own policy for retries, pauses and concurrent calls."""
+
+    def report(r, missing):
+        log.info("round %d: cells still missing per annotator %s", r, missing)
+
+    return labelling.label_with_retries(job.current_train, job.log, job.store.path("calls_with_retries"), annotators, policies, max_rounds, report)
+
+
 def corrections_without_protection(job: ReviewJob) -> DataFrame:
     """First correction pass: blocked words kept, no protected words."""
     return job.normalised_current(protected=[]).select("review_id", "corrected_text", "corrections")
@@ -100,27 +111,43 @@ def neural_batch_scoring(job: ReviewJob, make_predict_fn, batch_size: int = 8) -
     )
 
 
+class StagedJob(ReviewJob):
+    """A job whose stages read the tables that earlier stages wrote, apart from those of single jobs."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        super().__init__(spark, tables_dir)
+        self.calls = self.store.path("annotation_calls")
+        self.store.root = os.path.join(self.store.root, "all_stages")
+
+    @property
+    def current(self) -> DataFrame:
+        return self.store.read("reviews_current")
+
+    @property
+    def labels(self) -> DataFrame:
+        return self.store.read("labels")
+
+
 def run_all_stages(spark: SparkSession, tables_dir: str, annotators: dict, names=ann.DEFAULT_ANNOTATORS,
                    max_rounds: int = 10) -> DataFrame:
     """Run intake, labelling, reconciliation, normalisation, enrichment, training and scoring.
 
     Each stage reads what the earlier ones wrote; the first failure stops the run and the
-    later stages are reported as skipped. The labelling store is kept in the stage store, so a
-    rerun resumes and never repeats a stored call.
+    later stages are reported as skipped. Calls to annotators are stored where
+    :func:`label_reviews` stores them, so neither repeats a call that the other has made.
     """
-    job = ReviewJob(spark, tables_dir)
-    store = job.store.path("labelling_runs/main")
+    job = StagedJob(spark, tables_dir)
 
     def intake():
-        return job.store.write(job.current, "reviews_current").count()
+        return job.store.write(current_reviews(job.t.reviews), "reviews_current").count()
 
     def label():
-        cells = job.store.write(label_reviews(job, annotators, store, names, max_rounds), "labelling")
-        job.extra_log = labelling.read_run_log(spark, store)
-        return cells.count()
+        return job.store.write(label_reviews(job, annotators, job.calls, names, max_rounds), "labelling").count()
 
     def reconcile():
-        return job.store.write(job.labels, "labels").count()
+        job.extra_log = labelling.read_run_log(spark, job.calls)
+        made = ann.reconcile_labels(job.agreement(), job.t.adjudications, job.texts)
+        return job.store.write(made, "labels").count()
 
     def normalise():
         return jobs.write_normalised(job).count()
@@ -129,14 +156,10 @@ def run_all_stages(spark: SparkSession, tables_dir: str, annotators: dict, names
         return jobs.write_enriched(job, job.store.read("normalised")).count()
 
     def train():
-        training.train_all(job)
-        return len(training.MODEL_KINDS)
+        return len(training.train_all(job))
 
     def score():
-        scored = job.store.write(training.scored_reviews(job), "predictions_all")
-        job.store.write(scored.where(F.col("dataset") == "train"), "predictions_train")
-        job.store.write(scored.where(F.col("dataset") == "valid").drop("target"), "predictions_valid")
-        return scored.count()
+        return training.write_scores(job).count()
 
     steps = dict(zip(STAGES, (intake, label, reconcile, normalise, enrich, train, score)))
     rows, failed = [], False

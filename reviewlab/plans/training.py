@@ -7,6 +7,7 @@ only what that model reads.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -24,7 +25,7 @@ from reviewlab.operators.annotations import adjudicated_labels
 from reviewlab.operators.models import MODEL_KINDS, ReviewClassifier
 from reviewlab.operators.monitoring import audit_queue
 from reviewlab.plans.context import ReviewJob
-from reviewlab.sources.store import cut_lineage, write_csv
+from reviewlab.sources.store import cut_lineage
 from reviewlab.streaming import upserts
 
 
@@ -77,8 +78,13 @@ def fit_rows(job: ReviewJob, parts: tuple[str, ...] = BOTH) -> DataFrame:
     return model_inputs(job, parts).where(F.col("target").isin(0, 1))
 
 
-def model_path(job: ReviewJob, kind: str) -> str:
-    return job.store.path(f"models/{kind}")
+def save_model(job: ReviewJob, model: ReviewClassifier) -> str:
+    """Save one model on its own, apart from the sets that scoring loads; return its folder."""
+    versions = job.store.versions(f"single_models/{model.kind}")
+    folder = versions.new_folder()
+    model.save(folder)
+    versions.publish(folder)
+    return folder
 
 
 def _predictions(model: ReviewClassifier, df: DataFrame) -> DataFrame:
@@ -176,7 +182,7 @@ def _fit_and_predict(spark: SparkSession, tables_dir: str, kind: str) -> DataFra
     job = ReviewJob(spark, tables_dir)
     parts = parts_of(kind)
     model = ReviewClassifier.fit(kind, fit_rows(job, parts))
-    model.save(model_path(job, kind))
+    save_model(job, model)
     return _predictions(model, model_inputs(job, parts))
 
 
@@ -213,12 +219,22 @@ def neural_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- training and scoring
 
 
+def labels_tag(job: ReviewJob) -> str:
+    """A checksum of the final labels and their texts: tells which labels a model set was fitted on."""
+    row = job.labels.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("review_id", "text", "target").cast("decimal(38,0)")).alias("sum")).first()
+    return hashlib.sha1(f"{row['n']}:{row['sum']}".encode()).hexdigest()[:16]
+
+
 def train_all(job: ReviewJob) -> dict:
-    """Fit the seven classifiers on the labelled rows and save them; any failure fails all."""
+    """Fit the seven classifiers on the labelled rows and publish them as one set; any failure fails all."""
     fit = fit_rows(job)
-    models = {kind: ReviewClassifier.fit(kind, fit) for kind in MODEL_KINDS}
+    shared: dict = {}
+    models = {kind: ReviewClassifier.fit(kind, fit, shared) for kind in MODEL_KINDS}
+    sets = job.store.versions("model_sets")
+    folder = sets.new_folder(labels_tag(job))
     for kind, model in models.items():
-        model.save(model_path(job, kind))
+        model.save(os.path.join(folder, kind))
+    sets.publish(folder)
     return models
 
 
@@ -236,12 +252,13 @@ def train_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp
 
 
-def load_models(job: ReviewJob) -> dict:
-    from reviewlab.sources.store import path_exists
-
-    if not all(path_exists(job.spark, model_path(job, k) + "/meta") for k in MODEL_KINDS):
-        train_all(job)
-    return {k: ReviewClassifier.load(model_path(job, k)) for k in MODEL_KINDS}
+def load_models(job: ReviewJob, kinds: tuple[str, ...] = MODEL_KINDS) -> dict:
+    """Models of the last set fitted on the job's labels; without one, a set is trained first."""
+    folder = job.store.versions("model_sets").current(labels_tag(job))
+    if folder is None:
+        trained = train_all(job)
+        return {kind: trained[kind] for kind in kinds}
+    return {kind: ReviewClassifier.load(os.path.join(folder, kind)) for kind in kinds}
 
 
 def scored_reviews(job: ReviewJob, models: dict | None = None) -> DataFrame:
@@ -254,33 +271,32 @@ def scored_reviews(job: ReviewJob, models: dict | None = None) -> DataFrame:
     return out.select("review_id", "dataset", "target", *MODEL_KINDS)
 
 
-def score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict every current review with the seven saved models and write the result tables."""
-    job = ReviewJob(spark, tables_dir)
+def write_scores(job: ReviewJob, exported: tuple[str, ...] = ("bert_ls", "bert_clf_loaded")) -> DataFrame:
+    """Predict every current review with all models; write result tables and, per exported model, CSV files."""
     scored = job.store.write(scored_reviews(job), "predictions_all")
     job.store.write(scored.where(F.col("dataset") == "train"), "predictions_train")
-    job.store.write(scored.where(F.col("dataset") == "valid").drop("target"), "predictions_valid")
-    texts = job.texts
-    for kind in ("bert_ls", "bert_clf_loaded"):
-        export = scored.where(F.col("dataset") == "valid").join(texts, "review_id").select("review_id", "text", F.col(kind).alias("prediction"))
-        write_csv(export, job.store.path(f"exports/{kind}"))
+    valid = job.store.write(scored.where(F.col("dataset") == "valid").drop("target"), "predictions_valid")
+    for kind in dict.fromkeys(exported):
+        job.store.write(_export(job, valid, kind), f"exports/{kind}", form="csv")
     return scored
 
 
+def _export(job: ReviewJob, valid: DataFrame, kind: str) -> DataFrame:
+    return valid.join(job.texts, "review_id").select("review_id", "text", F.col(kind).alias("prediction"))
+
+
+def score_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every current review with the seven saved models and write the result tables."""
+    return write_scores(ReviewJob(spark, tables_dir))
+
+
 def export_chosen_predictions(spark: SparkSession, tables_dir: str, model: str = "bert_ls") -> DataFrame:
     """Text and one chosen model's prediction for every scoring review; written per model."""
     if model not in MODEL_KINDS:
         raise ValueError(f"unknown model {model!r}")
     job = ReviewJob(spark, tables_dir)
-    scored = job.store.write(scored_reviews(job), "predictions_all")
-    valid = scored.where(F.col("dataset") == "valid").join(job.texts, "review_id")
-    out = None
-    for kind in ("bert_ls", "bert_clf_loaded", model):
-        export = valid.select("review_id", "text", F.col(kind).alias("prediction"))
-        written = job.store.write(export, f"exports/{kind}")
-        if kind == model:
-            out = written
-    return out
+    scored = write_scores(job, ("bert_ls", "bert_clf_loaded", model))
+    return _export(job, scored.where(F.col("dataset") == "valid"), model)
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,9 +335,7 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = []
     for kind in MODEL_KINDS:
         model = ReviewClassifier.fit(kind, fit)
-        path = model_path(job, kind)
-        model.save(path)
-        loaded = ReviewClassifier.load(path)
+        loaded = ReviewClassifier.load(save_model(job, model))
         a = model.transform(inputs).select("review_id", F.col("prediction").alias("a"))
         b = loaded.transform(inputs).select("review_id", F.col("prediction").alias("b"))
         cmp = a.join(b, "review_id", "full_outer").agg(
@@ -381,7 +395,7 @@ def out_of_fold_predictions(spark: SparkSession, tables_dir: str, model: str = "
     """Cross-validated predictions of one model; the model is then refitted on all rows."""
     job = ReviewJob(spark, tables_dir)
     oof = job.store.write(oof_predictions(job, (model,))[model].drop("probability_1"), f"oof/{model}")
-    ReviewClassifier.fit(model, fit_rows(job, parts_of(model))).save(model_path(job, model))
+    save_model(job, ReviewClassifier.fit(model, fit_rows(job, parts_of(model))))
     return oof
 
 
@@ -438,13 +452,8 @@ def annotation_stream_current(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_score_reviews(spark: SparkSession, tables_dir: str, model: str = "tfidf_lr") -> DataFrame:
     """Newly arriving scoring reviews predicted with a saved model, edits re-scored."""
-    from reviewlab.sources.store import path_exists
-
     job = ReviewJob(spark, tables_dir)
-    path = model_path(job, model)
-    if not path_exists(spark, os.path.join(path, "meta")):
-        train_all(job)
-    loaded = ReviewClassifier.load(path)
+    loaded = load_models(job, (model,))[model]
 
     def score_batch(batch: DataFrame) -> DataFrame:
         return loaded.transform(inputs_for(job, batch, parts=parts_of(model))).select("review_id", "prediction")

@@ -38,8 +38,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "lineage"))
 
 
+class Versions:
+    """Complete versions of one thing, such as a table or a set of models; the last published one is current.
+
+    A writer fills a new folder and then publishes it by one empty marker file, whose name holds
+    a rising number and the folder's name. Until then, readers get the version before it, also
+    if the writer stops half-way. Older versions stay, for tables that still read them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def new_folder(self, tag: str = "v") -> str:
+        """A folder for a new version; ``tag`` may tell what it was made from."""
+        return os.path.join(self.path, f"{tag}-{uuid.uuid4().hex}")
+
+    def publish(self, folder: str) -> None:
+        """Make a complete folder the current version."""
+        number = max((int(n.split("-")[0]) for n in self._markers()), default=0) + 1
+        fs, path = _file_system(self.spark, os.path.join(self.path, "_published", f"{number:012d}-{os.path.basename(folder)}"))
+        fs.create(path, False).close()
+
+    def published(self, tag: str | None = None) -> list[str]:
+        """All published versions (with this tag), oldest first."""
+        names = sorted(n for n in self._markers() if tag is None or n.split("-")[1] == tag)
+        return [os.path.join(self.path, n.split("-", 1)[1]) for n in names]
+
+    def current(self, tag: str | None = None) -> str | None:
+        """The version published last (of those with this tag), or None."""
+        return next(reversed(self.published(tag)), None)
+
+    def _markers(self) -> list[str]:
+        fs, path = _file_system(self.spark, os.path.join(self.path, "_published"))
+        return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+
 class StageStore:
-    """Stage tables of one input folder, stored as Parquet under the shared root."""
+    """Stage tables of one input folder, stored under the shared root; each table has versions."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None):
         self.spark = spark
@@ -51,36 +87,39 @@ class StageStore:
         self.root = os.path.join(base, "reviewlab", f"{os.path.basename(norm)}-{tag}")
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
-
-    def fresh_path(self, name: str) -> str:
-        """A new, unused folder for one run (e.g. a labelling run store)."""
-        return os.path.join(self.root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-    def write(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Write a stage table, replacing the previous one, and return it read back."""
-        path = self.path(name)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        return self.spark.read.parquet(path)
+        """A folder that its user keeps current, such as a stream's checkpoint."""
+        return os.path.join(self.root, "kept", name)
+
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, os.path.join(self.root, "versions", name))
+
+    def write(self, df: DataFrame, name: str, form: str = "parquet") -> DataFrame:
+        """Write a new version of a table and return it; a CSV one is returned as it was given."""
+        versions = self.versions(name)
+        folder = versions.new_folder()
+        if form == "csv":
+            df.write.option("header", True).option("escape", '"').csv(folder)
+        else:
+            df.write.parquet(folder)
+        versions.publish(folder)
+        return df if form == "csv" else self.spark.read.schema(df.schema).parquet(folder)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The current version of a table; later versions don't change what was read."""
+        folder = self.versions(name).current()
+        if folder is None:
+            raise FileNotFoundError(f"no stage table {name!r} has been written")
+        return self.spark.read.parquet(folder)
 
-    def exists(self, name: str) -> bool:
-        return _exists(self.spark, os.path.join(self.path(name), "_SUCCESS"))
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
 
-
-path_exists = _exists
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _file_system(spark, path)
+    return bool(fs.exists(p))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -89,11 +128,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table as one header-carrying CSV folder (quoted, multi-line safe)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-
-
 def with_bucket(df: DataFrame, key_cols, buckets: int, name: str = "bucket") -> DataFrame:
     """Add a stable hash bucket of the key, used to partition upserted tables."""
     return df.withColumn(name, F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int"))

@@ -33,11 +33,16 @@ def count_arrivals(arrivals: DataFrame, by: str) -> DataFrame:
     )
 
 
+def read_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of every micro-batch; a replayed one reported the same again and counts once."""
+    return spark.read.parquet(os.path.join(folder, "reports")).dropDuplicates(["batch"])
+
+
 def stream_intake_metrics(spark: SparkSession, reviews_path: str, folder: str, max_files: int | None = None) -> DataFrame:
     """Run the feed to the end of its input; return the counts per delivery file.
 
     ``folder`` keeps the stream's ``checkpoint``, its ``arrivals`` and ``reports``: the same
-    counts for each micro-batch, judged by what had arrived until then.
+    counts for each micro-batch, judged by what had arrived until then (see :func:`read_reports`).
     """
     arrivals = os.path.join(folder, "arrivals")
 
