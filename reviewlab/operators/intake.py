@@ -31,11 +31,6 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def current_train_reviews(reviews: DataFrame) -> DataFrame:
-    """Current reviews of the ``train`` data set (null and empty text included)."""
-    return current_reviews(reviews).where(F.col("dataset") == "train").select("review_id", "text")
-
-
 def trailing_semicolon_counts(reviews: DataFrame) -> DataFrame:
     """Per data set: raw rows, rows ending in ``;``, in ``;;``, and rows without text."""
     inp = F.col("input")
@@ -45,8 +40,3 @@ def trailing_semicolon_counts(reviews: DataFrame) -> DataFrame:
         F.count_if(inp.endswith(";;")).alias("multiple"),
         F.count_if(inp.isNull()).alias("null_input"),
     )
-
-
-def raw_scoring_set(raw: DataFrame) -> DataFrame:
-    """Shape a raw delimited file read by ``read_raw_reviews`` into (id, text)."""
-    return raw.select(F.col("id"), strip_trailing_semicolons("input").alias("text"))

@@ -31,6 +31,12 @@ class ReviewJob:
         self.extra_log = extra_log
         self.protected = protected
 
+    def with_protected(self, words: list[str]) -> ReviewJob:
+        """The same job with other protected words; labels and suggestions don't depend on them and are shared."""
+        other = ReviewJob(self.spark, self.tables_dir, self.store, self.extra_log, words)
+        other.labels, other.suggestions = self.labels, self.suggestions
+        return other
+
     @property
     def log(self) -> DataFrame:
         """The annotation log, plus calls made by a labelling run of this job (if any)."""

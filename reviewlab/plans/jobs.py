@@ -252,13 +252,17 @@ def write_enriched(job: ReviewJob, normalised: DataFrame | None = None) -> DataF
     return job.store.write(enriched_frame(job, src), "enriched")
 
 
+def full_features(texts: DataFrame, lex: nz.TextLexicons, light: bool = False) -> DataFrame:
+    """Processed text and five numeric features of reviews (``text`` and, unless light, ``final_text``)."""
+    return nz.feature_columns(texts, lex, light=light).select(
+        "review_id", "processed_text", "has_number", "has_rating_number", "text_length", "n_tokens", "sentiment"
+    )
+
+
 def structured_features(spark: SparkSession, tables_dir: str, light: bool = False) -> DataFrame:
     """Processed text and five numeric features of every current review."""
     job = ReviewJob(spark, tables_dir)
-    base = job.normalised_current_cached.select("review_id", "text", "final_text") if not light else job.texts
-    return nz.feature_columns(base, job.lex, light=light).select(
-        "review_id", "processed_text", "has_number", "has_rating_number", "text_length", "n_tokens", "sentiment"
-    )
+    return full_features(job.texts if light else job.normalised_current_cached.select("review_id", "text", "final_text"), job.lex, light)
 
 
 # ---------------------------------------------------------------- corpus statistics

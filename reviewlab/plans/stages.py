@@ -17,10 +17,15 @@ from pyspark.sql import types as T
 from reviewlab.operators import annotations as ann
 from reviewlab.operators import corpus
 from reviewlab.operators import labelling
+from reviewlab.operators import requests
+from reviewlab.operators.encoding import encode_texts
 from reviewlab.operators.intake import current_reviews
+from reviewlab.operators.normalise import fuse_phrases, light_clean, normalise_frame, phrase_rules
 from reviewlab.plans import jobs
 from reviewlab.plans import training
 from reviewlab.plans.context import ReviewJob
+from reviewlab.sources.buckets import BucketTable
+from reviewlab.sources.store import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +93,55 @@ def curate_phrases(job: ReviewJob, judge, removed=(), added=None) -> DataFrame:
     return corpus.curate_phrases(judge_phrase_candidates(job, judge), list(removed), list(added))
 
 
+def judge_requests(job: ReviewJob, correction_prompt: str = requests.CORRECTION_PROMPT, phrase_prompt: str = requests.PHRASE_PROMPT) -> DataFrame:
+    """The prompts for both judges: one per spelling change and one per phrase candidate."""
+    changes = requests.correction_requests(labelling.correction_questions(corrections_without_protection(job)), correction_prompt)
+    return changes.unionByName(requests.phrase_requests(jobs.phrase_candidates(job), phrase_prompt))
+
+
+def rebuild_lexicons(job: ReviewJob, correction_judge, phrase_judge) -> DataFrame:
+    """Derive protected words and phrase rules from the corpus, and normalise the labelled reviews with them.
+
+    Both lists are stored as new versions of the lexicon tables ``derived_protected_words`` and
+    ``derived_phrase_rules``, from which normalising and enriching read them; the given word
+    lists and rules stay as they are. The rules are the given ones before pass 4, in order, and
+    then the judged phrases, each fused with ``_``.
+    """
+    judged = labelling.derive_protected_words(judge_corrections(job, correction_judge))
+    words = job.store.write(judged, "derived_protected_words")
+    again = job.with_protected(sorted(r["word"] for r in words.select("word").collect()))
+    phrases = sorted(r["phrase"] for r in curate_phrases(again, phrase_judge).select("phrase").collect())
+    given = phrase_rules(job.t.phrase_rules.where(F.col("pass_no") < 4))
+    rules = [(k, p, r) for k, (p, r) in enumerate([*given, *((p, p.replace(" ", "_")) for p in phrases)], 1)]
+    stored = job.store.write(job.spark.createDataFrame(rules, "priority int, phrase string, replacement string"), "derived_phrase_rules")
+    fused = fuse_phrases(F.coalesce("final_text", F.lit("")), phrase_rules(stored))
+    return again.normalised_labels.select("review_id", "final_text", fused.alias("final_text_enriched"))
+
+
+def update_features(job: ReviewJob, reviews: DataFrame, table: BucketTable, run: int) -> int:
+    """Bring a table of text features up to date with a feed; return the number of reviews computed.
+
+    Only reviews without stored features, or whose latest version arrived after the stored one,
+    are computed; their rows get ``computed_in = run``. Without such reviews nothing is written.
+    """
+    current, stored = current_reviews(reviews), table.read()
+    if stored is not None:
+        known = stored.select("review_id", F.col("ingested_at").alias("known"))
+        current = current.join(known, "review_id", "left").where("known is null or ingested_at > known")
+    todo = cut_lineage(current.select("review_id", "ingested_at", "text"))
+    count = todo.count()
+    if count:
+        made = jobs.full_features(normalise_frame(todo, job.lex), job.lex).withColumn("computed_in", F.lit(run))
+        table.merge(todo.select("review_id", "ingested_at").join(made, "review_id"))
+    return count
+
+
+def encode_reviews(job: ReviewJob, load_encoder, batch_size: int = 32) -> DataFrame:
+    """A vector for the lightly cleaned text of every current review, from a supplied encoder."""
+    light = job.current.select("review_id", light_clean(F.col("text"), job.lex).alias("text"))
+    return encode_texts(light, load_encoder, batch_size=batch_size).select("review_id", "vector")
+
+
 def neural_batch_scoring(job: ReviewJob, make_predict_fn, batch_size: int = 8) -> DataFrame:
     """Score token-id encodings in batches with a supplied two-logit model.
 

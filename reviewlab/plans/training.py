@@ -252,8 +252,9 @@ def train_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp
 
 
-def load_models(job: ReviewJob, kinds: tuple[str, ...] = MODEL_KINDS) -> dict:
-    """Models of the last set fitted on the job's labels; without one, a set is trained first."""
+def load_models(job: ReviewJob, kinds: tuple[str, ...] | None = None) -> dict:
+    """Models (all, or some kinds) of the last set fitted on the job's labels; without one, a set is trained first."""
+    kinds = kinds or MODEL_KINDS
     folder = job.store.versions("model_sets").current(labels_tag(job))
     if folder is None:
         trained = train_all(job)

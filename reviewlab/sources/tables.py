@@ -8,10 +8,14 @@ column pruning and filter push-down for free.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlab.functions.text import strip_trailing_semicolons
+
 SCHEMAS: dict[str, T.StructType] = {
     "reviews": T.StructType(
         [
@@ -86,39 +90,20 @@ class Tables:
         return read_table(self.spark, self.dir, name)
 
 
-RAW_REVIEW_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("input", T.StringType())])
+RAW_REVIEW_SCHEMA = T.StructType([T.StructField("review_id", T.LongType()), T.StructField("input", T.StringType())])
 
 
-def read_raw_reviews(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Read a raw delimited review file whose first column is an unnamed id.
+def load_raw_reviews(spark: SparkSession, files: dict[str, str], sep: str = "|") -> DataFrame:
+    """Load raw delimited review files into one table: ``review_id, dataset, text``.
 
-    The header's text column may be called ``input`` or ``input;``; both are read as
-    ``input``. The id is kept so that every later stage can key on it.
+    ``files`` maps each data set to its file or folder. The first column has no name and holds
+    the id; the second is called ``input`` or ``input;``. Texts may hold delimiters, quotes and
+    line breaks where they are quoted, and lose only a trailing run of ``;``. A missing and an
+    empty text are both null. Such records can't be split, so each file is read by one task.
     """
-    return (
-        spark.read.schema(RAW_REVIEW_SCHEMA)
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-
-
-def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a comma-separated stage table with a header and quoted multi-line text."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-
-
-def read_term_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a space-separated ``term count`` dictionary file."""
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("count", T.LongType())])
-    return spark.read.schema(schema).option("sep", " ").option("header", False).csv(path)
+    found = []
+    for dataset, path in files.items():
+        raw = spark.read.schema(RAW_REVIEW_SCHEMA).options(header=True, sep=sep, quote='"', escape='"', multiLine=True, mode="FAILFAST").csv(path)
+        text = F.when(F.col("input") != "", strip_trailing_semicolons(F.col("input")))
+        found.append(raw.select("review_id", F.lit(dataset).alias("dataset"), text.alias("text")))
+    return reduce(DataFrame.unionAll, found)
