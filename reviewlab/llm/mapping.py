@@ -18,7 +18,12 @@ def map_texts(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.A
 
     ``start`` is called once per task and returns the function that maps a batch's texts to
     one array per field. Batches hold about 2 MB of text, however long the table's rows are.
+    A computed column takes the place of one that the table has under the same name.
     """
+    made = {f.name.lower() for f in StructType.fromDDL(fields)}
+    if text_col.lower() in made:
+        raise ValueError(f"the text column can't be called {text_col!r}, as a computed one is")
+    docs = docs.drop(*(c for c in docs.columns if c.lower() in made))
     at = docs.columns.index(text_col)
     schema = StructType(docs.schema.fields + StructType.fromDDL(fields).fields)
 

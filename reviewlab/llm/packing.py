@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,10 +23,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reviewlab.llm.words import mix, slices
 
 GROUP = 1024
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 #: How byte-level BPE splits words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -47,6 +52,22 @@ def fast_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of texts. The fast encoder can't split very long white space, so the library reads such texts."""
+
+    def __init__(self, definition: str):
+        self._fast, self._definition = fast_encoding(definition), definition
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    def __call__(self, text: str) -> list[int]:
+        if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return self._library.encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all")
+
+
 class Capacities:
     """Tournament tree over bins: each inner node holds the larger free capacity of its two children."""
 
@@ -105,12 +126,12 @@ _PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 def _pieces(definition: str, end_id: int, capacity: int, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, seen = fast_encoding(definition), TaskContext.get().partitionId() << 36
+        encode, seen = Encoder(definition), TaskContext.get().partitionId() << 36
         for whole in batches:
             for batch in slices(whole, 1, 2 << 20):
                 rows = []
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode(text or ""), end_id], "<u4")
                     for start in range(0, len(ids), capacity):
                         part = ids[start : start + capacity].tobytes()
                         rows.append((key, start, len(part) // 4, zlib.crc32(part), len(ids), part if len(part) < 4 * capacity else None))

@@ -5,8 +5,10 @@ strings. Encoded candidates are only reported once decoding shows what they are:
 
 * ``jwt``: three dotted parts whose first decodes to a JSON header that names an algorithm;
 * ``key``: base64 or hexadecimal that decodes to a private key, either ASN.1 whose nested
-  lengths add up exactly, or an OpenSSH key container. Armour lines count as part of the key;
-* ``encoded``: base64 or hexadecimal that decodes to text holding an assignment or access key.
+  lengths add up exactly, or an OpenSSH key container. Armour lines count as part of the key,
+  whose lines may be quoted or, as in JSON, end in an escaped line break, and may be encrypted;
+* ``encoded``: base64 or hexadecimal that decodes to text (ASCII, UTF-8 or UTF-16) holding an
+  assignment or access key.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:(?!-----).)+)-----END \1-----", re.DOTALL)
+_LINE_BREAK = re.compile(r"(?:\s|\\+[rnt])*(?:[\r\n]|\\+[rn])(?:\s|\\+[rnt])*")
+_QUOTED = re.compile(r"""^[\s>#*|+"']+|[\s"',+\\]+$""")
 #: The shortest assignment, ``token=`` and six characters, has 16 in base64.
 _CODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
@@ -60,23 +64,38 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return (tag, start, start + size) if start + size <= len(data) else None
 
 
-def is_private_key(data: bytes) -> bool:
-    """An OpenSSH key container, or one ASN.1 sequence of a version and values that fill it exactly."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
+def _sequence(data: bytes) -> list[tuple[int, int]]:
+    """Tag and size of each value in an ASN.1 sequence that the values fill exactly; else none."""
     outer = _element(data, 0)
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
-        return False
-    at, tags = outer[1], []
+        return []
+    at, found = outer[1], []
     while at < len(data):
         inner = _element(data, at)
         if not inner:
-            return False
-        tags.append(inner[0])
-        if len(tags) == 1 and (inner[0] != 2 or inner[2] - inner[1] != 1):
-            return False
+            return []
+        found.append((inner[0], inner[2] - inner[1]))
         at = inner[2]
-    return len(tags) >= 3
+    return found
+
+
+def is_private_key(data: bytes) -> bool:
+    """An OpenSSH key container, or one ASN.1 sequence of a version and at least two other values."""
+    if data.startswith(b"openssh-key-v1\0"):
+        return True
+    values = _sequence(data)
+    return len(values) >= 3 and values[0] == (2, 1)
+
+
+def is_armoured_key(name: str, body: str) -> bool:
+    """Whether the lines between armour lines are a private key, plain or encrypted."""
+    lines = [_QUOTED.sub("", line) for line in _LINE_BREAK.split(body)]
+    data = _decoded("".join(line for line in lines if ":" not in line))
+    if any("ENCRYPTED" in line for line in lines if ":" in line):
+        return len(data) >= 16 and len(data) % 8 == 0  # whole cipher blocks
+    if name.startswith("ENCRYPTED"):
+        return [tag for tag, _ in _sequence(data)] == [0x30, 4]  # the method and the encrypted bytes
+    return is_private_key(data)
 
 
 def _is_signed_token(header: str) -> bool:
@@ -93,20 +112,34 @@ def _plain(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
 
 
+def _coded_kind(code: str) -> int | None:
+    """What base64 or hexadecimal hides: a key, text with a credential, or neither."""
+    data = _decoded(code)
+    if is_private_key(data):
+        return 4
+    # Credentials are ASCII, so that this reads UTF-8 and both kinds of UTF-16 alike.
+    return 5 if any(kind < 2 for _, kind, _ in _plain(data.replace(b"\0", b"").decode("latin-1"))) else None
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """Spans ``(start, kind, end)`` in code points, in order; the kind is an index into KINDS."""
     text = text or ""
     found = _plain(text)
     found += [(m.start(), 3, m.end()) for m in _JWT.finditer(text) if _is_signed_token(m[1])]
-    armoured = [(m.start(), 4, m.end()) for m in _ARMOUR.finditer(text) if is_private_key(_decoded(m[2]))]
+    armoured = [(m.start(), 4, m.end()) for m in _ARMOUR.finditer(text) if is_armoured_key(m[1], m[2])]
     found += armoured
     for m in _CODED.finditer(text):
-        data = _decoded(m[0])
-        if is_private_key(data):
-            if not any(a <= m.start() < b for a, _, b in armoured):
-                found.append((m.start(), 4, m.end()))
-        elif data and data.isascii() and any(kind < 2 for _, kind, _ in _plain(data.decode("ascii"))):
-            found.append((m.start(), 5, m.end()))
+        if any(a <= m.start() < b for a, _, b in armoured):
+            continue
+        kind = _coded_kind(m[0])
+        if kind:
+            found.append((m.start(), kind, m.end()))
+        elif "/" in m[0]:  # a path may stand right before the code, and the code may itself hold slashes
+            parts = [(p.start() + m.start(), _coded_kind(p[0]), p.end() + m.start()) for p in re.finditer(r"[^/]{16,}", m[0])]
+            parts = [p for p in parts if p[1]]
+            if not parts and any(_coded_kind(m[0][k:]) for k in (1, 2, 3)):
+                parts = [(m.start(), 5, m.end())]
+            found += parts
     return sorted(found)
 
 

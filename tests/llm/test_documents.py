@@ -6,9 +6,11 @@ import json
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -222,9 +224,48 @@ def test_short_encoded_secrets(secret):
         assert (4, 5, 4 + len(hidden)) in secret_scan.find_secrets(text)
 
 
+def test_private_keys_as_they_leak():
+    """All keys here are made up for the test."""
+    der = bytes([0x30, 62, 2, 1, 0, 2, 1, 5, 4, 54, *range(54)])
+    encrypted = bytes([0x30, 60, 0x30, 4, 6, 2, 1, 2, 4, 52, *range(52)])
+
+    def lines(data, name, *head):
+        code = base64.b64encode(data).decode()
+        return [f"-----BEGIN {name}-----", *head, *(code[k : k + 24] for k in range(0, len(code), 24)), f"-----END {name}-----"]
+
+    plain = lines(der, "PRIVATE KEY")
+    legacy = lines(bytes(range(64)), "RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "")
+    forms = ["\n".join(plain), "\\n".join(plain), "\r\n> ".join(plain), "\\r\\n".join(plain), '",\n  "'.join(plain), "\n".join(legacy), "\n".join(lines(encrypted, "ENCRYPTED PRIVATE KEY"))]
+    for key in forms:
+        assert secret_scan.redacted(f'{{"private_key": "{key}"}}') == '{"private_key": "[SECRET]"}', key
+    for clean in ("\n".join(lines(b"no key at all, but some text here", "PRIVATE KEY")), "-----BEGIN PRIVATE KEY-----" * 2000):
+        assert secret_scan.redacted(clean) == clean
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16", "utf-16-be", "latin-1"])
+def test_encoded_secrets_in_any_encoding(encoding):
+    """The credential is made up for the test."""
+    hidden = base64.b64encode("Schlüssel: password=hunter2hunter2".encode(encoding)).decode()
+    for before in ("", "/files/", "x="):
+        assert secret_scan.redacted(f"see {before}{hidden}") in (f"see {before}[SECRET]", "see [SECRET]")
+
+
+def test_plain_secrets_equal_the_patterns():
+    """The credentials are made up for the test."""
+    r = random.Random(8)
+    parts = ["password", "Passwd", "SECRET", "token", "api_key", "apikey", "=", ":", " ", '"', "'", "abc", "AKIA", "ABCDEFGH12345678", "0af3" * 6, "0af3" * 5, ".", "\t", "ſecret", "é"]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    for _ in range(3000):
+        text = "".join(r.choice(parts) for _ in range(r.randint(0, 12)))
+        want = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 6]
+        want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        assert [x for x in secret_scan.find_secrets(text) if x[1] < 3] == sorted(want)
+
+
 def test_secret_table(spark):
     docs = spark.createDataFrame([(1, "api_key: abcdef9"), (2, None)], "doc_id long, text string")
-    one, none = secret_scan.scan_secrets(docs).orderBy("doc_id").collect()
+    one, none = secret_scan.scan_secrets(docs.selectExpr("*", "1 as Spans")).orderBy("doc_id").collect()
     assert (one.n_assign, one.spans, one.base_sha256) == (1, "assign:0:16", hashlib.sha256(b"assign:0:16").hexdigest())
     assert (none.n_assign, none.spans, none.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
     assert [r.text for r in secret_scan.redact_secrets(docs.selectExpr("*", "1 as redacted")).orderBy("doc_id").collect()] == ["[SECRET]", None]
@@ -288,3 +329,17 @@ def test_trigram_scores_equal_plain_python(spark):
     score = language_model.fit_trigram_model(spark.createDataFrame([(t,) for t in texts], "text string")).scorer()
     asked = [*texts[:20], "river stone unseen river stone window", "", "unseen"]
     assert score(pa.array(asked))[3].tolist() == pytest.approx([sum(log10(p(run)) for run in split(t)) for t in asked])
+
+
+def test_pieces_hold_the_ids_of_texts_with_long_white_space(spark):
+    texts = {1: "a" + " " * 2_000_000 + "b c", 2: "\n" * 1_500_000, 3: "short one", 4: "x \t" * 50_000, 5: " " * 99_999}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = {k: [] for k in texts}
+    for r in packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        pieces[r.id].append((r.start, r.length, r.ids_crc32))
+    for k, text in texts.items():
+        ids, at = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4"), 0
+        for start, length, checksum in sorted(pieces[k]):
+            assert (start, checksum) == (at, zlib.crc32(ids[start : start + length]))
+            at += length
+        assert at == ids.size
