@@ -15,9 +15,9 @@ WORDS = 1 << 20
 def bitmap(rows: DataFrame, h: Column) -> np.ndarray:
     """One of 2**26 bits set for each 64-bit hash ``h``; :func:`in_bitmap` looks them up."""
     bits = rows.select(h.alias("h")).select(F.expr(f"h & {WORDS - 1}").alias("word"), F.expr("shiftleft(1L, int(shiftright(h, 20) & 63))").alias("bit"))
-    found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(WORDS, np.int64)
-    table[found["word"].to_numpy(int)] = found["bits"].to_numpy(np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
     return table
 
 
