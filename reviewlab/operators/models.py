@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -26,6 +27,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ LIGHT_NUMERIC = tuple(f"light_{c}" for c in fx.NUMERIC)
 LR_C = 1.0
 LR_MAX_ITER = 1000
 GBT_ROUNDS, GBT_DEPTH, GBT_RATE = 200, 3, 0.05
-MLP_EPOCHS, MLP_BATCH, MLP_RATE, MLP_HIDDEN = 3, 8, 2e-5, 16
+MLP_EPOCHS, MLP_BATCH, MLP_RATE, MLP_HIDDEN = 3, 8, 0.01, 16
 SEED = 42
 LSA_COMPONENTS = 100
 
@@ -124,7 +126,7 @@ class ReviewClassifier:
         weighted = cut_lineage(weighted.select("review_id", "features", "label", "weight"))
         if _classifier_name(kind) == "mlp":
             dim = int(model.meta["vector_dim"])
-            initial = _prior_initial_weights(dim, counts, n)
+            initial = _initial_weights(weighted, dim)
             fitted = fit_network(weighted, initial, dim, MLP_HIDDEN, MLP_EPOCHS, MLP_BATCH, MLP_RATE)
         else:
             fitted = model._classifier(n).fit(weighted)
@@ -236,21 +238,27 @@ class ReviewClassifier:
         return cls(kind, meta, vocab, components, pipeline)
 
 
-def _prior_initial_weights(dim: int, counts: dict, n: int) -> list:
-    """Seeded small weights for the [dim, hidden, 2] network with the output bias at the log
-    class prior, so the untrained network already predicts the class shares of the fit rows.
+def _initial_weights(rows: DataFrame, dim: int) -> np.ndarray:
+    """Seeded small weights for the [dim, hidden, 2] network, with one hidden unit that tells the classes' means apart.
 
-    MLlib lays out each affine layer as its weight matrix (column-major) followed by its bias.
+    From this start, a few passes over few rows are enough to learn from. MLlib lays out each
+    layer as its weight matrix followed by its bias.
     """
-    import numpy as np
-
     rng = np.random.default_rng(SEED)
-    hidden_w = rng.normal(0.0, 0.1, size=dim * MLP_HIDDEN)
-    hidden_b = np.zeros(MLP_HIDDEN)
-    out_w = rng.normal(0.0, 0.01, size=MLP_HIDDEN * 2)
-    prior = [max(counts.get(c, 0), 1) / n for c in (0, 1)]
-    out_b = np.log(prior)
-    return [float(x) for x in np.concatenate([hidden_w, hidden_b, out_w, out_b])]
+    first, first_bias = rng.normal(0.0, 0.1, (dim, MLP_HIDDEN)), np.zeros(MLP_HIDDEN)
+    second, second_bias = rng.normal(0.0, 0.01, (MLP_HIDDEN, 2)), np.zeros(2)
+    summary = Summarizer.metrics("mean", "variance").summary(F.col("features"))
+    found = {int(r["label"]): r["s"] for r in rows.groupBy("label").agg(summary.alias("s")).collect()}
+    if len(found) == 2:
+        means = [found[c]["mean"].toArray() for c in (0, 1)]
+        spread = sum(found[c]["variance"].toArray() for c in (0, 1)) / 2 + 1e-6
+        direction = (means[1] - means[0]) / spread
+        direction *= 2 / max(1e-9, np.sqrt((direction**2 * spread).sum()))
+        first[:, 0], first_bias[0] = direction, -direction @ (means[0] + means[1]) / 2
+        second[0], second_bias[:] = (-2, 2), (1, -1)
+    else:
+        second_bias[list(found)] = 1
+    return np.concatenate([first.ravel(), first_bias, second.ravel(), second_bias])
 
 
 def _spark():

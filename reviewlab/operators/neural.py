@@ -1,6 +1,6 @@
 """Mini-batch training of a small two-class network, spread over buckets of rows.
 
-Each pass deals the rows to a fixed number of buckets by a hash of their id. Within a bucket,
+Each pass deals the rows to buckets of about 50,000 by a hash of their id. Within a bucket,
 AdamW takes one step per mini-batch, in hash order; after the pass, the buckets' weights are
 averaged. Neither partitioning nor Arrow batches change what a bucket sees, so the same rows
 always give the same network. Rows stream through the tasks; only weights reach the driver.
@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 16
+BUCKET_ROWS = 50_000
 DECAY = 0.01
 
 
@@ -74,11 +74,12 @@ class BucketTrainer:
 
 
 def fit_network(
-    rows: DataFrame, initial: np.ndarray, dim: int, hidden: int, passes: int, batch: int, rate: float, buckets: int = BUCKETS
+    rows: DataFrame, initial: np.ndarray, dim: int, hidden: int, passes: int, batch: int, rate: float, bucket_rows: int = BUCKET_ROWS
 ) -> MultilayerPerceptronClassificationModel:
     """Train on ``review_id, features, label`` (0.0 or 1.0), starting from ``initial`` weights."""
     rows = rows.select("review_id", vector_to_array("features").alias("x"), F.col("label").cast("int").alias("y"))
     weights = np.asarray(initial, float)
+    buckets = -(-rows.count() // bucket_rows)
     for k in range(passes):
 
         def train(parts: Iterator[pd.DataFrame], weights=weights) -> Iterator[pd.DataFrame]:
@@ -100,8 +101,11 @@ def fit_network(
         dealt = rows.withColumn("bucket", F.pmod(F.xxhash64("review_id"), F.lit(buckets)).cast("int"))
         dealt = dealt.withColumn("place", F.xxhash64("review_id", F.lit(k))).repartition(buckets, "bucket")
         dealt = dealt.sortWithinPartitions("bucket", "place", "review_id").select("bucket", "x", "y")
-        found = sorted(dealt.mapInPandas(train, "bucket int, n long, weights array<double>").collect())
-        weights = np.average([r.weights for r in found], axis=0, weights=[r.n for r in found])
+        found = dealt.mapInPandas(train, "bucket int, n long, weights array<double>")
+        # Decimals add up exactly, so that the mean doesn't depend on the order of the buckets.
+        share = found.select("n", F.posexplode("weights").alias("place", "w")).select("place", "n", (F.col("w") * F.col("n")).cast("decimal(38,12)").alias("w"))
+        total = share.groupBy("place").agg(F.sum("w").cast("double").alias("w"), F.sum("n").alias("n")).collect()
+        weights = np.array([r.w / r.n for r in sorted(total)])
     # no further iteration: this only puts the weights into MLlib's model
     shell = MultilayerPerceptronClassifier(layers=[dim, hidden, 2], solver="gd", maxIter=0, initialWeights=weights.tolist())
     return shell.fit(rows.limit(1).select(F.col("y").cast("double").alias("label"), array_to_vector("x").alias("features")))

@@ -349,26 +349,29 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- evaluation
 
 
-def lexicon_rule_predictions(job: ReviewJob) -> DataFrame:
-    """A rule baseline: 0.0 when the cleaned text holds a token with a negative valence word
-    score, else 1.0 (labelled rows with target 0 or 1)."""
-    negative = sorted(t for t, s in job.lex.valence.words if s < 0)
-    neg = word_set(negative)
-    toks = tx.space_tokens(nz.clean(F.col("text"), job.lex))
-    hit = F.exists(F.coalesce(toks, F.array().cast("array<string>")), neg.has)
-    return job.fit_labels.select("review_id", "target", F.when(hit, 0.0).otherwise(1.0).alias("prediction"))
+def lexicon_rule(job: ReviewJob) -> DataFrame:
+    """A rule baseline for every current review: 0.0 if its cleaned text holds a negative lexicon word, else 1.0."""
+    words = job.t.valence.where((F.col("kind") == "word") & (F.col("score") < 0)).select("token").distinct()
+    negative = word_set(sorted(r["token"] for r in words.collect()))
+    hit = F.exists(tx.space_tokens(nz.clean(F.coalesce("text", F.lit("")), job.lex)), negative.has)
+    return job.current.select("review_id", F.when(hit, 0.0).otherwise(1.0).alias("prediction"))
+
+
+def lexicon_rule_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How would a rule without any model classify each review?"""
+    return lexicon_rule(ReviewJob(spark, tables_dir))
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of the lexicon rule against the final labels."""
     job = ReviewJob(spark, tables_dir)
-    return ev.classification_report(lexicon_rule_predictions(job))
+    return ev.classification_report(job.fit_labels.join(lexicon_rule(job), "review_id"))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and shares of the lexicon rule against the final labels."""
     job = ReviewJob(spark, tables_dir)
-    return ev.confusion_matrix(lexicon_rule_predictions(job))
+    return ev.confusion_matrix(job.fit_labels.join(lexicon_rule(job), "review_id"))
 
 
 def oof_predictions(job: ReviewJob, kinds: tuple[str, ...], k: int = 5, seed: int = 42) -> dict[str, DataFrame]:

@@ -33,11 +33,11 @@ def test_models_beat_majority_and_survive_a_round_trip(spark, tmp_path):
     data = _inputs(spark)
     base = ReviewClassifier.fit("dummy", data)
     base_f1 = {r["label"]: r["f1"] for r in ev.classification_report(base.transform(data)).collect()}["macro avg"]
-    for kind in ("bow_lr", "tfidf_lr", "bert_ls"):
+    for kind in ("bow_lr", "tfidf_lr", "bert_ls", "bert_clf_loaded"):
         model = ReviewClassifier.fit(kind, data)
         pred = model.transform(data)
         f1 = {r["label"]: r["f1"] for r in ev.classification_report(pred).collect()}["macro avg"]
-        assert f1 >= base_f1, kind
+        assert f1 >= base_f1 + 0.1, kind
         path = os.path.join(str(tmp_path), kind)
         model.save(path)
         loaded = ReviewClassifier.load(path)
@@ -58,7 +58,7 @@ def test_network_learns_in_mini_batches_whatever_the_partitioning(spark):
     rows = [(k, Vectors.dense([3.0 * (k % 3 > 0) - 1.5 + r.normal(0, 0.2), r.normal()]), float(k % 3 > 0)) for k in range(600)]
     data = spark.createDataFrame(rows, ["review_id", "features", "label"])
     start = r.normal(0, 0.1, 2 * 4 + 4 + 4 * 2 + 2)
-    found = [fit_network(data.repartition(n), start, dim=2, hidden=4, passes=5, batch=8, rate=0.05, buckets=4) for n in (1, 7)]
+    found = [fit_network(data.repartition(n), start, dim=2, hidden=4, passes=5, batch=8, rate=0.05, bucket_rows=150) for n in (1, 7)]
     assert (found[0].weights.toArray() == found[1].weights.toArray()).all()
     assert found[0].transform(data).where("prediction != label").count() == 0
 
