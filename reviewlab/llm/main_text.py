@@ -26,12 +26,17 @@ LIMIT = 4.0
 #: Elements whose content is never text.
 SILENT = "script style noscript template svg math iframe object canvas head title select option textarea button".split()
 #: Elements that hold no article text, whatever their class.
-FURNITURE = "nav header footer aside form menu dialog figcaption".split()
+FURNITURE = "nav header footer aside form menu dialog".split()
 #: Elements without an end tag.
 VOID = "area base br col embed hr img input link meta param source track wbr".split()
 #: Elements that stand inside a line of text.
 INLINE = """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike
 strong sub sup time tt u var wbr""".split()
+#: All other elements; text in one that is in no list counts as standing in a ``div``.
+OTHERS = """address article blockquote body center dd details dir div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup
+html legend li main ol optgroup p picture pre rp rt ruby search section summary table tbody td tfoot th thead tr ul video audio""".split()
+#: Headings, whose names may speak of headers.
+HEADINGS = "h1 h2 h3 h4 h5 h6 hgroup".split()
 #: Parts of class names and ids that mark page furniture.
 FURNITURE_NAMES = """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer
 disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup privacy promo promoted related reply
@@ -44,6 +49,7 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _ARTICLE = {"article", "main"}
+_KNOWN = {*SILENT, *FURNITURE, *VOID, *INLINE, *OTHERS}
 
 
 def furniture_name(attributes: str) -> str | None:
@@ -57,16 +63,20 @@ def furniture_name(attributes: str) -> str | None:
     return next((n for n in FURNITURE_NAMES if n in names), None)
 
 
-def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
+def parse(html: str, sizes: dict[int, int] | None = None, wrappers: frozenset[int] = frozenset()) -> Iterator[tuple[str, str | None, bool, bool]]:
     """Stretches of text and tags in page order: ``(text, surroundings, marked, breaks)``.
 
     ``surroundings`` names the furniture a text stands in, or else its nearest block
     element; it is None for a tag. ``marked`` is true inside an article or main element, and
     ``breaks`` for a tag that ends a block. Missing end tags are tolerated. An article or main
     element isn't part of a form or of a block that is furniture by its name only, unless it has
-    such a name itself, as comments do.
+    such a name itself, as comments do. Headings, and headers inside an article, may be named so.
+
+    ``sizes`` receives the number of words under each block that is furniture by its name only,
+    by the block's place in the page; the names of ``wrappers``, given by that place, don't count.
     """
     stack: list[tuple[str, str | None]] = []
+    named: list[tuple[int, int]] = []  # depth and place of blocks that are furniture by name only
     cleared: list[int] = []  # depths at which an article starts anew
     done = 0
     while True:
@@ -76,8 +86,13 @@ def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
             stack.pop()
         while cleared and cleared[-1] >= len(stack):
             cleared.pop()
+        while named and named[-1][0] >= len(stack):
+            named.pop()
         if text and not any(tag in SILENT for tag, _ in stack):
             around = next((f for _, f in stack[cleared[-1] if cleared else 0 :] if f), None) or next((tag for tag, _ in reversed(stack) if tag not in INLINE), "body")
+            if sizes is not None:
+                for _, place in named:
+                    sizes[place] = sizes.get(place, 0) + len(text.split())
             yield unescape(text), around, any(tag in _ARTICLE for tag, _ in stack), False
         if not m:
             return
@@ -85,6 +100,8 @@ def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
         tag = (m[2] or "").lower()
         if not tag:
             continue
+        if tag not in _KNOWN:
+            tag = "div"
         yield " " if tag == "br" else "", None, False, tag not in INLINE
         if not m[1] and tag not in HEAD and stack and stack[-1][0] == "head":
             stack.pop()
@@ -101,11 +118,17 @@ def parse(html: str) -> Iterator[tuple[str, str | None, bool, bool]]:
                 stack.pop()
             while cleared and cleared[-1] >= len(stack):
                 cleared.pop()
-            bad = furniture_name(m[3])
+            bad = None if m.start() in wrappers else furniture_name(m[3])
+            if bad == "header" and (tag in HEADINGS or any(t in _ARTICLE for t, _ in stack)):
+                bad = None
             if tag in _ARTICLE and not bad and not any(t == "article" or t in FURNITURE and t != "form" for t, _ in stack):
                 cleared.append(len(stack))
             in_article = any(t in _ARTICLE for t, _ in stack)
             furniture = tag in FURNITURE and not (tag == "header" and in_article)
+            while named and named[-1][0] >= len(stack):
+                named.pop()
+            if bad and not furniture:
+                named.append((len(stack), m.start()))
             stack.append((tag, (f"{tag}.{bad}" if bad else tag) if (bad or furniture) and tag not in _ARTICLE | {"html", "body"} else None))
 
 
@@ -125,8 +148,22 @@ def best_stretch(scores: np.ndarray) -> tuple[int, int]:
 
 
 def extract(html: str | None, weights: dict[str, float]) -> str:
-    """The article's text: blocks in page order, one per line, with single spaces inside."""
-    parts = list(parse(html or ""))
+    """The article's text: blocks in page order, one per line, with single spaces inside.
+
+    If names leave nothing of a page, those of blocks that hold most of its words are taken to
+    speak of its layout, and it is read again.
+    """
+    sizes: dict[int, int] = {}
+    parts = list(parse(html or "", sizes))
+    text = _extract(parts, weights)
+    if not text and sizes:
+        words = sum(len(text.split()) for text, *_ in parts)
+        wrappers = frozenset(place for place, size in sizes.items() if 2 * size > words)
+        text = _extract(list(parse(html or "", None, wrappers)), weights)
+    return text
+
+
+def _extract(parts: list[tuple[str, str | None, bool, bool]], weights: dict[str, float]) -> str:
     words = np.array([len(text.split()) for text, *_ in parts], float)
     weight = np.array([TAG_COST if around is None else weights.get(around, prior(around)) for _, around, _, _ in parts], float)
     scores = np.maximum(words * weight, -1.0)  # one advert doesn't cut an article in two, however wordy
@@ -165,8 +202,9 @@ def learn_weights(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
 
     found = pages.select(F.col(html_col).cast("string")).mapInArrow(count, "around string, inside long, outside long")
     found = found.groupBy("around").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    known = found.where(F.length("around") <= 40).orderBy(F.desc(F.col("inside") + F.col("outside")), "around").limit(1000).collect()
-    return {r.around: float(np.clip(np.log((r.inside + 1) / (r.outside + 1)), -LIMIT, LIMIT)) for r in known if r.inside + r.outside >= 20}
+    # Surroundings are made of known elements and names, so that there are few.
+    known = found.where("inside + outside >= 20").collect()
+    return {r.around: float(np.clip(np.log((r.inside + 1) / (r.outside + 1)), -LIMIT, LIMIT)) for r in known}
 
 
 def extract_main_text(pages: DataFrame, weights: dict[str, float], html_col: str = "html") -> DataFrame:

@@ -105,6 +105,27 @@ def test_articles_in_odd_surroundings():
     assert [main_text.extract(p, {}) for p in pages] == ["The story has some words to read."] * len(pages)
 
 
+def test_titles_captions_and_wrapped_articles_stay():
+    """The pages are made up for the test."""
+    story = "<p>The story has some words to read.</p>"
+    text = "The story has some words to read."
+    pages = {
+        f'<article><header class="entry-header"><h1>A long title here</h1></header>{story}</article>': f"A long title here\n{text}",
+        f'<article><h1 class="article-header">A long title here</h1>{story}</article>': f"A long title here\n{text}",
+        f'<div><h2 class="header">A long title here</h2>{story}</div>': f"A long title here\n{text}",
+        f"<article>{story}<figure><img src=x><figcaption>What the picture shows</figcaption></figure>{story}</article>": f"{text}\nWhat the picture shows\n{text}",
+        f'<div class="main-nav-wrapper"><nav>Home News</nav>{story}<div class="comments">No, never</div></div>': text,
+        f'<div class="comments-off"><div id="header-wrap"><news-body>{story}</news-body></div><footer>All rights</footer></div>': text,
+    }
+    assert {page: main_text.extract(page, {}) for page in pages} == pages
+
+
+def test_surroundings_are_few(spark):
+    """The pages are made up for the test."""
+    pages = [(f"<article><own-{k}><p>{'word ' * 30}</p>{'more ' * 30}</own-{k}></article><nav-{k}>{'other ' * 30}</nav-{k}>",) for k in range(2000)]
+    assert set(main_text.learn_weights(spark.createDataFrame(pages, "html string"))) == {"p", "div"}
+
+
 def test_best_stretch_equals_brute_force():
     r = np.random.default_rng(7)
     for _ in range(50):
