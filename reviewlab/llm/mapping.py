@@ -17,7 +17,7 @@ def map_texts(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.A
     """Append columns computed from ``text_col``.
 
     ``start`` is called once per task and returns the function that maps a batch's texts to
-    one array per field. Batches hold about 2 MB of text, however long the table's rows are.
+    one array per field. Batches hold about 1 MB of text, however long the table's rows are.
     A computed column takes the place of one that the table has under the same name.
     """
     made = {f.name.lower() for f in StructType.fromDDL(fields)}

@@ -23,7 +23,6 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from reviewlab.llm.words import mix, slices
 
@@ -59,7 +58,9 @@ class Encoder:
         self._fast, self._definition = fast_encoding(definition), definition
 
     @cached_property
-    def _library(self) -> Tokenizer:
+    def _library(self):
+        from tokenizers import Tokenizer  # hardly any task needs it
+
         return Tokenizer.from_str(self._definition)
 
     def __call__(self, text: str) -> list[int]:
@@ -128,7 +129,7 @@ def _pieces(definition: str, end_id: int, capacity: int, groups: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = Encoder(definition), TaskContext.get().partitionId() << 36
         for whole in batches:
-            for batch in slices(whole, 1, 2 << 20):
+            for batch in slices(whole, 1):
                 rows = []
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     ids = np.array([*encode(text or ""), end_id], "<u4")
