@@ -304,6 +304,7 @@ def test_language_model_probabilities_sum_to_one(spark):
 def test_trigram_scores_equal_plain_python(spark):
     r = random.Random(9)
     texts = [" ".join(r.choice(WORDS[: r.randint(2, 16)]) for _ in range(r.randint(0, 25))) for _ in range(60)]
+    texts += ["river stone window"] * 300  # counts of more than one byte
     runs = Counter()
     split = lambda t: [*zip(["<s>", "<s>", *t.split()], ["<s>", *t.split()], [*t.split(), "</s>"])]
     for t in texts:
