@@ -201,6 +201,8 @@ class BenchmarkIndex:
             straight = [s - a for s in shifts if abs(s - shift) <= slack]
             pairs = aligned(own, own_plain, canonical[a:b], plain[a:b], straight)
             found = judged(pairs, own, own_plain, canonical[a:b], plain[a:b])
+            if n < WINDOW and found and (found[0] < n or inserted(pairs, canonical[a:b])):
+                continue  # so few common words stand in many texts by chance
             if found and found[0] >= max(self.least * n, min(n - 1, WINDOW)):
                 best = max(best or (0.0, 0), (found[0] / n, -found[1]))
         return best
@@ -237,6 +239,12 @@ def aligned(item: np.ndarray, item_plain: np.ndarray, text: np.ndarray, text_pla
     return pairs[::-1]
 
 
+def inserted(pairs: list[tuple[int, int]], text: np.ndarray) -> bool:
+    """Whether words other than parts of names stand between those that match."""
+    start, end = pairs[0][1], pairs[-1][1] + 1
+    return bool((np.delete(text[start:end], [j - start for _, j in pairs]) != NAME).any())
+
+
 def judged(pairs: list[tuple[int, int]], item: np.ndarray, item_plain: np.ndarray, text: np.ndarray, text_plain: np.ndarray) -> tuple[int, int] | None:
     """How many of the item's words are there, and how many slot values differ.
 
@@ -290,8 +298,8 @@ def find_benchmark_copies(
 ) -> DataFrame:
     """One row per document and benchmark item of which it holds at least the share ``least`` of the words, in order.
 
-    At least eight words must be there, or all but one of a shorter item; items of fewer than five
-    words are only found whole and unchanged. Returns ``id, item_id, share, changed_slots`` (0 for
+    At least eight words must be there, or seven of an item of eight. Items of five to seven words
+    may differ in numbers, units and names only; those of fewer words are only found unchanged. Returns ``id, item_id, share, changed_slots`` (0 for
     a verbatim copy). Null and empty texts hold nothing. Repeated rows give repeated findings;
     repeated items give one.
     """

@@ -22,6 +22,8 @@ from reviewlab.llm.words import slices
 
 FEATURES = 1 << 15
 UNKNOWN = "und"
+#: Texts with less evidence than this are in no learned language: at least seven strange trigrams.
+UNLEARNED = -20.0
 _LETTER = None
 
 
@@ -77,15 +79,17 @@ class LanguageCodes:
     weights: np.ndarray
     scale: np.ndarray
     trust: np.ndarray
+    familiar: np.ndarray
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score from 0 to 1 and ambiguity of each text."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Language, score from 0 to 1, ambiguity and evidence of each text."""
         feature, bounds = trigrams(texts)
         count = np.diff(bounds)
         some = np.flatnonzero(count)
         score, unsure, names = np.zeros(len(texts)), np.ones(len(texts), bool), np.full(len(texts), UNKNOWN, object)
+        evidence = np.zeros(len(texts))
         if not self.languages or not some.size:
-            return names.tolist(), score, unsure
+            return names.tolist(), score, unsure, evidence
         margin = np.empty((some.size, self.weights.shape[1]))
         for b in range(margin.shape[1]):
             margin[:, b] = np.add.reduceat(self.weights[:, b][feature], bounds[:-1][some]) / count[some] / self.scale[b]
@@ -96,7 +100,8 @@ class LanguageCodes:
         names[some] = np.array(self.languages, object)[best]
         score[some] = share[np.arange(some.size), best]
         unsure[some] = score[some] < 0.6 if len(self.languages) > 1 else False
-        return names.tolist(), score, unsure
+        evidence[some] = np.add.reduceat(self.familiar[np.repeat(best, count[some]), feature], bounds[:-1][some], dtype=float)
+        return names.tolist(), score, unsure, evidence
 
 
 def fit_language_codes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageCodes:
@@ -124,7 +129,7 @@ def fit_language_codes(labelled: DataFrame, text_col: str = "text", lang_col: st
     found = rows.mapInArrow(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(found["lang"].unique())
     if not languages:
-        return LanguageCodes([], *(np.zeros((0, 0)) for _ in range(4)))
+        return LanguageCodes([], *(np.zeros((0, 0)) for _ in range(5)))
     share = np.full((len(languages), FEATURES), 0.5)
     for k, lang in enumerate(languages):
         own = found[found["lang"] == lang]
@@ -135,14 +140,19 @@ def fit_language_codes(labelled: DataFrame, text_col: str = "text", lang_col: st
     mean = share @ weights
     spread = np.sqrt(np.maximum(share @ weights**2 - mean**2, 1e-12))
     trust = np.maximum(mean * codes / spread, 1e-3)
-    return LanguageCodes(languages, codes, weights, np.abs(mean).mean(axis=0), trust / np.maximum(trust.sum(axis=1, keepdims=True), 1e-12))
+    familiar = np.clip(np.log(share * FEATURES), -3, 3).astype(np.float32)
+    return LanguageCodes(languages, codes, weights, np.abs(mean).mean(axis=0), trust / np.maximum(trust.sum(axis=1, keepdims=True), 1e-12), familiar)
 
 
-def identify_languages(docs: DataFrame, model: LanguageCodes, text_col: str = "text", names: tuple[str, str, str] = ("lang_pred", "score", "ambiguous")) -> DataFrame:
-    """Append the predicted language, a score from 0 to 1 and whether the runner-up is close.
+def identify_languages(
+    docs: DataFrame, model: LanguageCodes, text_col: str = "text", names: tuple[str, str, str, str] = ("lang_pred", "score", "ambiguous", "evidence")
+) -> DataFrame:
+    """Append the predicted language, a score from 0 to 1, whether the runner-up is close, and evidence.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the
-    model knows no language.
+    The evidence adds up how much likelier each trigram is in that language than any trigram at
+    random, as logarithms from -3 to 3. Below ``UNLEARNED``, the text is in no language that the
+    model knows. A text that is null or has no letter is ``und`` with score and evidence 0, as is
+    every text if the model knows no language.
     """
     shared = share(docs.sparkSession, model)
 
@@ -150,9 +160,9 @@ def identify_languages(docs: DataFrame, model: LanguageCodes, text_col: str = "t
         model = shared()
 
         def predict(texts: pa.Array) -> list[pa.Array]:
-            lang, score, unsure = model.predict(texts.to_pylist())
-            return [pa.array(lang, pa.string()), pa.array(score), pa.array(unsure)]
+            lang, *numbers = model.predict(texts.to_pylist())
+            return [pa.array(lang, pa.string()), *map(pa.array, numbers)]
 
         return predict
 
-    return map_texts(docs, text_col, start, f"`{names[0]}` string, `{names[1]}` double, `{names[2]}` boolean")
+    return map_texts(docs, text_col, start, f"`{names[0]}` string, `{names[1]}` double, `{names[2]}` boolean, `{names[3]}` double")

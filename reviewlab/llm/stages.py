@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlab.llm import decontamination, packing, secret_scan
-from reviewlab.llm.language_id import UNKNOWN, fit_language_codes, identify_languages
+from reviewlab.llm.language_id import UNKNOWN, UNLEARNED, fit_language_codes, identify_languages
 from reviewlab.llm.mapping import unused_name
 from reviewlab.llm.near_duplicates import drop_near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter; the model learns from the table's own languages.
+    """Drop documents without any letter or in a language that the model, learned from the table's own, doesn't know.
 
-    If no row has a language, nothing can be told apart and all rows stay.
+    If no row has a language, nothing can be told apart and all rows stay. Learned from a few short
+    texts, the model drops only those without a letter.
     """
     model = fit_language_codes(docs)
     if not model.languages:
         return docs
-    names = tuple(unused_name(docs, n) for n in ("lang_pred", "lang_score", "lang_ambiguous"))
-    return identify_languages(docs, model, names=names).where(F.col(names[0]) != UNKNOWN).select(docs.columns)
+    names = tuple(unused_name(docs, n) for n in ("lang_pred", "lang_score", "lang_ambiguous", "lang_evidence"))
+    found = identify_languages(docs, model, names=names)
+    return found.where((F.col(names[0]) != UNKNOWN) & (F.col(names[3]) >= UNLEARNED)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reviewlab.llm import language_model, near_duplicates, packing, secret_scan
+from reviewlab.llm import language_model, near_duplicates, packing, secret_scan, stages
 from reviewlab.llm.decontamination import BenchmarkIndex, drop_benchmark_copies, find_benchmark_copies
 from reviewlab.llm.language_id import fit_language_codes, identify_languages
 from reviewlab.llm.token_counts import count_tokens
@@ -148,6 +149,18 @@ def test_languages_are_learned_and_unknown_texts_marked(spark):
     assert {r.lang_pred for r in identify_languages(learn, nothing).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_go(spark):
+    speak = {"en": "the house and the garden with this thing", "de": "das haus und der garten mit diesem ding"}
+    r = random.Random(4)
+    rows = [(" ".join(r.choices(speak[k].split(), k=3000)), k) for k in speak for _ in range(30)] + [("house", None), ("Ada", None)]
+    strange = [("быстрая лиса прыгает через ленивую собаку", None), ("γρήγορη αλεπού πηδάει πάνω", None), ("12 !", None), (None, "en")]
+    docs = spark.createDataFrame([(k, *row) for k, row in enumerate(rows + strange)], "doc_id long, text string, lang string")
+    kept = stages.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(x.doc_id for x in kept.collect()) == list(range(len(rows)))
+    few = docs.where("length(text) < 100").withColumn("lang", F.lit("en"))
+    assert stages.keep_known_languages(spark, few, "").count() == 4  # too little is known to call a text strange
+
+
 def test_benchmark_copies_verbatim_and_with_other_numbers(spark):
     item = "A farmer sells 12 boxes of apples for 30 dollars each and then buys 12 sheep from Anna at the old market near the river."
     other = item.replace("12", "17").replace("30", "45").replace("Anna", "Boris")
@@ -193,6 +206,12 @@ def test_benchmark_copies_of_slots_and_few_words(item):
         assert found[1] == {}
 
 
+def test_short_benchmark_items_differ_in_slots_only():
+    items = ["He said it was good", "Anna ate 3 pears at noon"]
+    texts = ["he said it was bad and left", "he said it was really good", "Well, he said it was good.", "Then Boris Lee ate 7 pears at noon", "Then Boris ate 7 pears at night"]
+    assert [set(found) for found in found_in(texts, items)] == [set(), set(), {0}, {1}, set()]
+
+
 def test_benchmark_copies_do_not_depend_on_the_text_before():
     items = ["Which river flows past here", "Anna has 5 apples and 3 pears"]
     texts = ["Heading without a stop", items[0], "Heading\n" + items[0], "Exercise\nBoris has 7 apples and 4 pears"]
