@@ -74,3 +74,10 @@ def test_gradient_matches_finite_differences():
 
     steps = np.eye(w.size) * 1e-6
     assert np.allclose(gradient(w, x, y, 4), [(loss(w + s) - loss(w - s)) / 2e-6 for s in steps], atol=1e-6)
+
+
+def test_latent_components_are_added_without_a_shuffle(spark):
+    data = _inputs(spark)
+    scored = ReviewClassifier.fit("lsa_lr", data).transform(data)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 60
