@@ -98,3 +98,14 @@ def test_projection_sums_weighted_loadings(spark):
     ids = spark.createDataFrame([(1,), (2,), (3,)], "review_id long")
     got = {r.review_id: r.lsa for r in fx.lsa_arrays(weights, fx.components_table(spark, loads), ids, 2).collect()}
     assert np.allclose(got[1], [1.0, 2.0]) and np.allclose(got[2], [0.5, 4.0]) and got[3] == [0.0, 0.0]
+
+
+def test_projection_sums_weighted_loadings_and_gives_zeros_without_terms(spark):
+    # made-up weights; more rows than are summed at a time, with empty ones between them
+    loads = np.array([[1.0, 2.0], [0.5, -1.0], [3.0, 0.0]])
+    rows = [(k, [] if k % 3 == 0 else [0, 2] if k % 3 == 1 else [1], [] if k % 3 == 0 else [0.5, float(k)] if k % 3 == 1 else [2.0]) for k in range(1203)]
+    df = spark.createDataFrame(rows, "review_id long, i array<int>, w array<double>").coalesce(1)
+    shared = fx.shared_loadings(fx.components_table(spark, loads))
+    found = df.select("review_id", fx.project(F.col("i"), F.col("w"), shared).alias("lsa")).collect()
+    for r, (_, i, w) in zip(sorted(found), rows):
+        assert np.allclose(r.lsa, np.array(w) @ loads[i] if i else [0.0, 0.0])
