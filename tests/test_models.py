@@ -1,4 +1,5 @@
 import os
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.ml.linalg import Vectors
@@ -8,6 +9,7 @@ from reviewlab.operators import evaluation as ev
 from reviewlab.operators.features import NUMERIC
 from reviewlab.operators.models import ReviewClassifier
 from reviewlab.operators.neural import fit_network, gradient, split_weights
+from reviewlab.plans import training
 
 
 def _inputs(spark):
@@ -81,3 +83,12 @@ def test_latent_components_are_added_without_a_shuffle(spark):
     scored = ReviewClassifier.fit("lsa_lr", data).transform(data)
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
     assert scored.count() == 60
+
+
+def test_scoring_adds_each_prediction_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(training, "MODEL_KINDS", ("dummy",))
+    inputs = spark.createDataFrame([(1, "train", 0), (2, "valid", None)], "review_id long, dataset string, target int")
+    job = SimpleNamespace(_model_inputs={training.BOTH: inputs})
+    scored = training.scored_reviews(job, {"dummy": ReviewClassifier("dummy", {"majority": 1.0})})
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, scored.collect())) == [(1, "train", 0, 1.0), (2, "valid", None, 1.0)]
