@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from reviewlab.functions.lexicon import EmojiLexicon
 from reviewlab.operators import normalise as nz
+from reviewlab.operators import spelling
 
 
 def test_phrase_rules_apply_in_order_as_substrings(spark):
@@ -30,3 +32,15 @@ def test_sentiment_rules(spark):
     assert got[6] == norm(1.9 + 2 * 0.292)
     assert got[7] == 0.0 and got[8] == 0.0 and got[9] == 0.0
     assert got[10] == 0.0  # "good!!" is one token that is not in the lexicon
+
+
+def test_texts_are_cleaned_once(spark):
+    # made-up lexicons
+    lex = nz.TextLexicons(
+        emoji=EmojiLexicon(((":)", "smile"), ("🍕", "pizza"))), dictionary=spelling.term_dictionary(spark.createDataFrame([("great", 9)], "term string, count long")),
+        blocked=[], protected=[], stop=["the"], lemmas=(("pizzas", "pizza"),), rules=(), valence=nz.Valence((), (), ()),
+    )
+    df = spark.createDataFrame([(1, "The graet, pizzas 12 :) 🍕"), (2, None)], "review_id long, text string")
+    made = nz.normalise_frame(df, lex)
+    assert "regexp_replace" not in made._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.review_id: (r.cleaned, r.final_text) for r in made.collect()} == {1: ("the graet pizzas smile pizza", "great pizza smile pizza"), 2: (None, None)}
