@@ -92,3 +92,20 @@ def test_scoring_adds_each_prediction_without_a_join(spark, monkeypatch):
     scored = training.scored_reviews(job, {"dummy": ReviewClassifier("dummy", {"majority": 1.0})})
     assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, scored.collect())) == [(1, "train", 0, 1.0), (2, "valid", None, 1.0)]
+
+
+def test_roundtrip_computes_shared_stages_once(spark, monkeypatch):
+    seen = []
+
+    def fit(kind, rows, shared=None):
+        seen.append(shared)
+        return ReviewClassifier("dummy", {"majority": 1.0})
+
+    for name in ("fit_rows", "model_inputs"):
+        monkeypatch.setattr(training, name, lambda job: spark.range(3).withColumnRenamed("id", "review_id"))
+    monkeypatch.setattr(training, "save_model", lambda job, model: "folder")
+    monkeypatch.setattr(ReviewClassifier, "fit", fit)
+    monkeypatch.setattr(ReviewClassifier, "load", lambda folder: ReviewClassifier("dummy", {"majority": 1.0}))
+    found = training.model_store_roundtrip(spark, "tables").collect()
+    assert [tuple(r) for r in found] == [(kind, 3, 0) for kind in training.MODEL_KINDS]
+    assert seen[0] is not None and all(shared is seen[0] for shared in seen)
