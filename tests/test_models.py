@@ -49,6 +49,23 @@ def test_models_beat_majority_and_survive_a_round_trip(spark, tmp_path):
         assert diff.count() == 0, kind
 
 
+def test_term_weights_are_at_the_optimum_although_lengths_follow_from_terms(spark):
+    # made-up reviews of random words, whose lengths are sums of their term counts; many rows make the penalty weak
+    r = np.random.default_rng(3)
+    rows = []
+    for i in range(300):
+        words = [f"w{k}" for k in (r.zipf(1.5, r.integers(3, 12)) % 40)]
+        rows.append((i, int("w1" in words) ^ int(r.random() < 0.2), " ".join(words), 0.0, 0.0, float(3 * len(words)), float(len(words)), r.normal()))
+    data = spark.createDataFrame(rows, "review_id long, target int, processed_text string, " + ", ".join(f"{c} double" for c in NUMERIC)).crossJoin(spark.range(100))
+    model = ReviewClassifier.fit("bow_lr", data)
+    found = model.pipeline.transform(model._prepare(data)).select("features", "target", "probability").collect()
+    x, y = np.array([f.features.toArray() for f in found]), np.array([f.target for f in found])
+    error = np.array([f.probability[1] for f in found]) - y
+    error *= np.where(y == 1, 1 / y.mean(), 1 / (1 - y.mean())) / 2
+    assert np.abs(error @ x + model.pipeline.stages[-1].coefficients.toArray()).max() < 1e-4
+    assert abs(error.sum()) < 1e-4
+
+
 def test_majority_ties_go_to_the_smaller_label(spark):
     data = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0)], "review_id long, target int")
     assert ReviewClassifier.fit("dummy", data).meta["majority"] == 0.0
