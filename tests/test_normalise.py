@@ -44,3 +44,13 @@ def test_texts_are_cleaned_once(spark):
     made = nz.normalise_frame(df, lex)
     assert "regexp_replace" not in made._jdf.queryExecution().optimizedPlan().toString()
     assert {r.review_id: (r.cleaned, r.final_text) for r in made.collect()} == {1: ("the graet pizzas smile pizza", "great pizza smile pizza"), 2: (None, None)}
+
+
+def test_features_split_each_text_once(spark):
+    # made-up lexicons
+    lex = nz.TextLexicons(
+        emoji=EmojiLexicon(()), dictionary=None, blocked=[], protected=[], stop=[], lemmas=(), rules=(), valence=nz.Valence((("great", 2.0),), (), ()),
+    )
+    made = nz.feature_columns(spark.createDataFrame([(1, "Rated 9", "great pizza"), (2, None, None)], "review_id long, text string, final_text string"), lex)
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert {r.review_id: (r.has_rating_number, r.n_tokens, r.sentiment) for r in made.collect()} == {1: (1, 2, 0.4588), 2: (0, 0, 0.0)}
